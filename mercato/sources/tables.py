@@ -56,13 +56,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a table with headed CSV that survives any text.
 
-    Every value is quoted and quotes are doubled, so line breaks, commas and
-    quotes inside text round-trip; empty text is written as ``""`` and null as
-    nothing, so the two stay distinct.
+    Values holding a separator, quote or line break are quoted with doubled
+    quotes; empty text is written as ``""`` and null as nothing, so the two
+    stay distinct; leading and trailing blanks are kept.
     """
     (df.write.mode("overwrite")
-       .option("header", True).option("quoteAll", True).option("escape", '"')
-       .option("emptyValue", '""').option("nullValue", None)
+       .option("header", True).option("escape", '"').option("escapeQuotes", True)
+       .option("emptyValue", '""').option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
        .option("encoding", "UTF-8")
        .csv(path))
@@ -77,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     which makes a file unsplittable, so convert such inputs to Parquet once.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("emptyValue", "").option("nullValue", None)
+           .option("escape", '"').option("emptyValue", "").option("nullValue", "")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", False).option("inferSchema", False)
            .option("mode", "FAILFAST")
            .csv(path))
