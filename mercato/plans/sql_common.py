@@ -129,6 +129,23 @@ REVIEW_DOCUMENTS_SQL = """review_documents AS (
          review_creation_date, review_answer_timestamp
   FROM clean_reviews)"""
 
+GRAPH_SQL = """graph_customers AS (
+  SELECT customer_id, customer_city AS city, customer_state AS state FROM clean_customers),
+graph_products AS (
+  SELECT product_id, coalesce(product_category_name, 'unknown') AS category FROM clean_products),
+graph_edges AS (
+  SELECT customer_id, product_id, order_id,
+         CAST(coalesce(price, 0) AS DECIMAL(18,2)) AS price,
+         CAST(coalesce(freight_value, 0) AS DECIMAL(18,2)) AS freight_value
+  FROM (SELECT o.customer_id, i.product_id, i.order_id, i.price, i.freight_value,
+               row_number() OVER (PARTITION BY o.customer_id, i.product_id, i.order_id
+                                  ORDER BY i.order_item_id DESC) AS rn
+        FROM clean_orders o JOIN clean_order_items i ON i.order_id = o.order_id)
+  WHERE rn = 1 AND customer_id IN (SELECT customer_id FROM clean_customers)
+    AND product_id IN (SELECT product_id FROM clean_products)),
+graph_weights AS (
+  SELECT customer_id, product_id, count(*) AS w FROM graph_edges GROUP BY 1, 2)"""
+
 # Dependencies between the blocks, so a query names only what it reads.
 _REQUIRES = {
     "sales_lines": ("clean_orders", "clean_order_items", "clean_customers"),
@@ -137,6 +154,7 @@ _REQUIRES = {
     "order_totals": ("clean_order_items",),
     "orders_by_date": ("clean_orders", "order_totals", "first_payment"),
     "review_documents": ("clean_reviews",),
+    "graph": ("clean_customers", "clean_products", "clean_orders", "clean_order_items"),
 }
 
 _BLOCKS = {
@@ -147,6 +165,7 @@ _BLOCKS = {
     "first_payment": FIRST_PAYMENT_SQL, "sales_lines": SALES_LINES_SQL,
     "sales_fact": SALES_FACT_SQL, "order_totals": ORDER_TOTALS_SQL,
     "orders_by_date": ORDERS_BY_DATE_SQL, "review_documents": REVIEW_DOCUMENTS_SQL,
+    "graph": GRAPH_SQL,
 }
 
 

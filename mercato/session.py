@@ -30,12 +30,19 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "mercato",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings every job assumes."""
+                  conf: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings every job assumes.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; on a cluster the deployment sets it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if driver_memory:
+        settings["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
