@@ -154,3 +154,23 @@ SELECT f.product_id, f.product_category, count(DISTINCT f.order_id) AS total_ord
        count(r._id) AS review_count
 FROM sales_fact f LEFT JOIN review_documents r ON r.order_id = f.order_id
 GROUP BY 1, 2 ORDER BY revenue DESC, product_id, product_category LIMIT 20"""
+
+
+def rfm_loyalty_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty segment from the customer documents' profile, top 100 by lifetime value."""
+    from mercato.operators.customers import rfm_loyalty_segments as loyalty
+    return loyalty(build_collections(Tables(spark, data_dir))["customers"], AS_OF, 100)
+
+
+RFM_LOYALTY_SEGMENTS_SQL = with_blocks("clean_customers", "clean_orders", "order_totals") + """,
+hist AS (SELECT o.customer_id, count(*) AS n, sum(coalesce(t.total_amount, 0)) AS ltv,
+                max(CAST(o.order_purchase_timestamp AS DATE)) AS last_date
+         FROM clean_orders o LEFT JOIN order_totals t ON t.order_id = o.order_id GROUP BY 1),
+docs AS (SELECT c.customer_id, c.customer_city AS city, c.customer_state AS state,
+                CAST(date_diff('day', h.last_date, DATE '2024-01-01') AS INTEGER) AS recency,
+                CAST(coalesce(h.n, 0) AS INTEGER) AS frequency,
+                CAST(coalesce(h.ltv, 0) AS DECIMAL(18,2)) AS monetary
+         FROM clean_customers c LEFT JOIN hist h ON h.customer_id = c.customer_id)
+SELECT *, CASE WHEN recency <= 90 AND frequency >= 5 THEN 'Champions'
+               WHEN recency <= 180 AND frequency >= 3 THEN 'Loyal' ELSE 'At Risk' END AS rfm_segment
+FROM docs ORDER BY monetary DESC, customer_id LIMIT 100"""

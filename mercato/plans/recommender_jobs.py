@@ -49,41 +49,45 @@ def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("order_id", "customer_id", "product_id", "rating", "split")
 
 
-def _prepared(spark: SparkSession, data_dir: str):
-    t = Tables(spark, data_dir)
+def prepare(t: Tables):
+    """Dense indices and the checkpointed train and test rows (with indices)."""
     ratings = ratings_with_keys(t)
     indices = rec.index_ids(ratings)
     split = rec.with_indices(rec.split_ratings(ratings, 0.8, SEED), indices)
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(t.spark)
     split = split.checkpoint(eager=True)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     return indices, train, test
 
 
-def train_and_recommend(spark: SparkSession, data_dir: str):
-    indices, train, test = _prepared(spark, data_dir)
+def train_model(t: Tables):
+    indices, train, test = prepare(t)
     model = rec.train_als(train, rank=10, iterations=10, reg=0.1, seed=SEED)
     return model, indices, train, test
 
 
+def run_recommender(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+    """Train, write top-5 recommendations (at most four files), metrics and per-customer stats."""
+    model, indices, train, test = train_model(t)
+    recs_path = f"{out_dir}/recommendations"
+    write_parquet(rec.recommend_top_n(model, indices, TOP_N), recs_path, files=MAX_FILES)
+    write_parquet(rec.evaluate(model, train, test), f"{out_dir}/recommender_metrics", files=1)
+    write_parquet(rec.recommendation_stats(spark.read.parquet(recs_path)),
+                  f"{out_dir}/recommendation_stats", files=1)
+    return spark.read.parquet(recs_path)
+
+
 def recommender_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS, write the top five products per trained customer in at most four files."""
-    model, indices, train, test = train_and_recommend(spark, data_dir)
-    out = job_dir(spark, data_dir, "recommendations")
-    write_parquet(rec.recommend_top_n(model, indices, TOP_N), out, files=MAX_FILES)
-    metrics = rec.evaluate(model, train, test)
-    write_parquet(metrics, job_dir(spark, data_dir, "recommender_metrics"), files=1)
-    write_parquet(rec.recommendation_stats(spark.read.parquet(out)),
-                  job_dir(spark, data_dir, "recommendation_stats"), files=1)
-    return spark.read.parquet(out)
+    return run_recommender(spark, Tables(spark, data_dir), job_dir(spark, data_dir, "recommender"))
 
 
 def recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, train, test = train_and_recommend(spark, data_dir)
+    model, _, train, test = train_model(Tables(spark, data_dir))
     return rec.evaluate(model, train, test).drop("baseline_rmse")
 
 
 def recommendation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, indices, _, _ = train_and_recommend(spark, data_dir)
+    model, indices, _, _ = train_model(Tables(spark, data_dir))
     return rec.recommendation_stats(rec.recommend_top_n(model, indices, TOP_N))
