@@ -74,11 +74,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Files are read as text columns named by their headers and then cast to the
     declared type of the column with the same name; columns the schema does
-    not name pass through as text.  Multi-line values need ``multiLine``,
-    which makes a file unsplittable, so convert such inputs to Parquet once.
+    not name pass through as text.  An unquoted empty field is null and a
+    quoted ``""`` is empty text: the parser marks the former with a NUL
+    character, which ordinary text never holds.  Multi-line values need
+    ``multiLine``, which makes a file unsplittable, so convert such inputs to
+    Parquet once.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("emptyValue", "").option("nullValue", "")
+           .option("escape", '"').option("emptyValue", "").option("nullValue", "\u0000")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", False).option("inferSchema", False)
            .option("mode", "FAILFAST")
