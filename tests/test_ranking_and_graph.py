@@ -20,7 +20,7 @@ def test_running_total_keeps_ties_together(spark):
 def test_dense_index_is_a_total_order(spark):
     rows = [(f"id{i:03d}", (i * 7) % 5) for i in range(50)]
     df = spark.createDataFrame(rows, "id string, f int")
-    got = {r.id: r.index for r in dense_index(df, [F.desc("f"), F.asc("id")], partitions=3).collect()}
+    got = {r["id"]: r["index"] for r in dense_index(df, [F.desc("f"), F.asc("id")], partitions=3).collect()}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {r[0]: i for i, r in enumerate(expected)}
 
