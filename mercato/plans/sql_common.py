@@ -2,7 +2,7 @@
 
 Each constant is one common table expression over the raw tables registered
 as views under their own names.  They restate the cleaning and modelling
-rules in plain SQL, so a query's reference SQL is ``WITH`` the blocks it needs
+rules in plain SQL, so a query's checking SQL is ``WITH`` the blocks it needs
 followed by its own ``SELECT``.
 """
 

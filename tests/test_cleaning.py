@@ -1,4 +1,7 @@
-"""Cleaning rules on hand-built rows with the awkward cases the raw exports hold."""
+"""Cleaning rules on hand-built rows with the awkward cases the raw exports hold.
+
+All rows here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

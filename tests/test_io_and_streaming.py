@@ -1,4 +1,7 @@
-"""CSV round trip, document collections, and streams against batch on small built input."""
+"""CSV round trip, document collections, and streams against batch on small built input.
+
+All rows here are made up for the tests.
+"""
 
 import datetime as dt
 import os
