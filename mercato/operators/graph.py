@@ -129,10 +129,40 @@ def product_cooccurrence(weights: DataFrame, group: str = "customer_id", item: s
             .groupBy("item_1", "item_2").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
 
 
+def top_cooccurring_pairs(weights: DataFrame, n: int, min_score: int = 1,
+                          group: str = "customer_id", item: str = "product_id",
+                          weight: str = "w") -> DataFrame:
+    """The ``n`` best pairs i < j by score = sum over groups of w(g, i) * w(g, j), exactly.
+
+    Pairs are only formed among items that can still reach the top ``n``:
+    score(i, j) <= U(i) = sum over g of w(g, i) * max_j w(g, j), and the
+    ``n``-th best score is at least T, the ``n``-th best among pairs of the
+    ``2n`` items of largest U (those pairs exist).  Items with U < T are
+    dropped before the pair join, so a very large basket only pairs the few
+    items that matter.  Ties at the cut are kept and ordered by item ids.
+    """
+    group_max = weights.groupBy(group).agg(F.max(weight).alias("_gmax"))
+    bound = (weights.join(group_max, group)
+             .groupBy(item).agg(F.sum(F.col(weight) * F.col("_gmax")).alias("_u")))
+    seed_items = bound.orderBy(F.desc("_u"), item).limit(2 * n).select(item)
+    seed = (product_cooccurrence(weights.join(seed_items, item, "left_semi"), group, item, weight,
+                                 ordered=False)
+            .filter(F.col("score") >= min_score)
+            .orderBy(F.desc("score")).limit(n)
+            .agg(F.min("score").alias("_t"), F.count(F.lit(1)).alias("_k")).first())
+    threshold = min_score
+    if seed is not None and seed["_k"] >= n and seed["_t"] is not None:
+        threshold = max(min_score, int(seed["_t"]))
+    kept = bound.filter(F.col("_u") >= threshold).select(item)
+    return (product_cooccurrence(weights.join(kept, item, "left_semi"), group, item, weight,
+                                 ordered=False)
+            .filter(F.col("score") >= threshold)
+            .orderBy(F.desc("score"), "item_1", "item_2").limit(n))
+
+
 def basket_by_customer(g: PurchaseGraph, n: int = 20) -> DataFrame:
     """Product pairs p1 < p2 by summed w(c,p1)*w(c,p2), with both categories."""
-    pairs = (product_cooccurrence(purchase_weights(g.edges), ordered=False)
-             .orderBy(F.desc("score"), "item_1", "item_2").limit(n))
+    pairs = top_cooccurring_pairs(purchase_weights(g.edges), n, min_score=1)
     cat = g.products
     return (pairs.join(cat.select(F.col("product_id").alias("item_1"), F.col("category").alias("category_1")), "item_1")
             .join(cat.select(F.col("product_id").alias("item_2"), F.col("category").alias("category_2")), "item_2")
@@ -172,15 +202,12 @@ def bought_together(items: DataFrame, min_count: int = 1) -> DataFrame:
 def product_similarity(g: PurchaseGraph, min_common: int = 5, n: int = 20) -> DataFrame:
     """Product pairs p < p2 with more than ``min_common`` distinct common customers.
 
-    A product bought by at most ``min_common`` customers cannot qualify, so
-    such products are dropped before the pair join.
+    Counting distinct customers is the co-occurrence score with unit weights;
+    candidates are pruned exactly by :func:`top_cooccurring_pairs`, which
+    also drops every product bought by ``min_common`` customers or fewer.
     """
-    cp = g.edges.select("customer_id", "product_id").distinct()
-    popular = (cp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
-               .filter(F.col("_c") > min_common).select("product_id"))
-    kept = cp.join(popular, "product_id", "left_semi").withColumn("w", F.lit(1))
-    pairs = (product_cooccurrence(kept, ordered=False).filter(F.col("score") > min_common)
-             .orderBy(F.desc("score"), "item_1", "item_2").limit(n))
+    cp = g.edges.select("customer_id", "product_id").distinct().withColumn("w", F.lit(1))
+    pairs = top_cooccurring_pairs(cp, n, min_score=min_common + 1)
     cat = g.products
     return (pairs.join(cat.select(F.col("product_id").alias("item_1"), F.col("category").alias("category_1")), "item_1")
             .join(cat.select(F.col("product_id").alias("item_2"), F.col("category").alias("category_2")), "item_2")
