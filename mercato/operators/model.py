@@ -166,12 +166,13 @@ def zip_points(zip_geo: DataFrame) -> DataFrame:
 def customer_locations(customers: DataFrame, zip_geo: DataFrame) -> DataFrame:
     """Each cleaned customer with the mean geolocation point of its zip prefix, or nulls.
 
-    The per-prefix table is bounded by the fixed geolocation reference (one
-    row per prefix), so it is broadcast.
+    The per-prefix table has one row per prefix.  It carries no broadcast
+    hint: adaptive execution broadcasts it when its measured size is under
+    the broadcast threshold and falls back to a sort-merge join otherwise.
     """
     points = zip_points(zip_geo)
     return (customers.select("customer_id", "customer_zip_code_prefix")
-            .join(F.broadcast(points), F.col("customer_zip_code_prefix") == F.col("zip"), "left")
+            .join(points, F.col("customer_zip_code_prefix") == F.col("zip"), "left")
             .select("customer_id", "customer_zip_code_prefix", "lon", "lat"))
 
 
