@@ -294,8 +294,17 @@ def seller_links(items: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def seller_paths(g: PurchaseGraph, sells: DataFrame, n: int = 10) -> DataFrame:
-    """Per customer, the first ``n`` paths customer -> product -> seller of that product."""
-    paths = g.edges.select("customer_id", "order_id", "product_id").join(sells, "product_id")
+    """Per customer, the first ``n`` paths customer -> product -> seller of that product.
+
+    Paths are ordered by product, seller and order, so only a product's ``n``
+    smallest sellers can appear among any customer's first ``n`` paths;
+    sellers are cut to those before the join, which bounds the expansion at
+    ``n`` rows per edge however many sellers a popular product has.
+    """
+    per_product = Window.partitionBy("product_id").orderBy("seller_id")
+    first_sellers = (sells.withColumn("_s", F.row_number().over(per_product))
+                     .filter(F.col("_s") <= n).drop("_s"))
+    paths = g.edges.select("customer_id", "order_id", "product_id").join(first_sellers, "product_id")
     per_customer = Window.partitionBy("customer_id").orderBy("product_id", "seller_id", "order_id")
     return (paths.withColumn("_r", F.row_number().over(per_customer)).filter(F.col("_r") <= n)
             .select("customer_id", "order_id", "product_id", "seller_id",
