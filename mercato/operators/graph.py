@@ -251,37 +251,81 @@ def similar_customers(orders: DataFrame, items: DataFrame, n: int = 10) -> DataF
     return both.orderBy(F.desc("common_products"), "customer_1", "customer_2").limit(n)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    from mercato.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _threshold_top_n(basket: DataFrame, ranked: DataFrame, m: DataFrame, bought: DataFrame,
+                     n: int, start: int) -> DataFrame:
+    """Exact top ``n`` of sum_p w(c,p) M(p,r) per customer, reading each M row only to depth L.
+
+    Candidates are the items within the first L of any of the customer's rows;
+    their scores are summed exactly.  An item outside every first L scores at
+    most sum_p w(c,p) * M_p[L+1] (the next value of each row).  A customer is
+    done when its n-th best candidate beats that bound (or the bound is 0);
+    the rest go round again with L four times larger.
+    """
+    pending = _checkpointed(basket.select("customer_id").distinct())
+    parts: list[DataFrame] = []
+    depth = start
+    while True:
+        b = basket.join(pending, "customer_id", "left_semi")
+        cand = (b.join(ranked.filter(F.col("_rk") <= depth).select("product_id", "rec"), "product_id")
+                .select("customer_id", "rec").distinct()
+                .join(bought, ["customer_id", "rec"], "left_anti"))
+        exact = (cand.join(b, "customer_id").join(m, ["product_id", "rec"])
+                 .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score")))
+        per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
+        top = _checkpointed(exact.withColumn("_r", F.row_number().over(per_customer))
+                            .filter(F.col("_r") <= n))
+        nxt = ranked.filter(F.col("_rk") == depth + 1).select("product_id", F.col("m").alias("_next"))
+        bound = (b.join(nxt, "product_id", "left")
+                 .groupBy("customer_id")
+                 .agg(F.sum(F.col("w") * F.coalesce("_next", F.lit(0))).alias("_bound")))
+        last = top.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"), F.min("score").alias("_s"))
+        done = _checkpointed(
+            bound.join(last, "customer_id", "left")
+            .filter((F.col("_bound") == 0) | ((F.col("_k") >= n) & (F.col("_s") > F.col("_bound"))))
+            .select("customer_id"))
+        parts.append(top.join(done, "customer_id", "left_semi")
+                     .select("customer_id", F.col("rec").alias("product_id"), "score"))
+        pending = _checkpointed(pending.join(done, "customer_id", "left_anti"))
+        if pending.isEmpty():
+            break
+        depth *= 4
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
     """For every customer, the ``n`` unbought products most bought by its co-buyers.
 
     score(c, r) = sum over p, c2 <> c of w(c,p) w(c2,p) w(c2,r) for r not bought
     by c.  Since w(c, r) = 0 for such r, this equals sum over p of w(c,p) M(p,r)
-    with M(p, r) = sum over all c2 of w(c2,p) w(c2,r), so M is computed once.
-    Customers with a single product p take the top of M(p, .) directly, which
-    avoids expanding every buyer of a popular product; the rest sum
-    w(c, p) M(p, r) and rank per customer.
+    with M(p, r) = sum over all c2 of w(c2,p) w(c2,r), so M is computed once and
+    each row of M is ranked.  Customers with a single product p take the top
+    of M(p, .) directly; the others use an exact threshold search that reads
+    rows only as deep as needed, so a bestseller's long row is not expanded
+    for every one of its buyers.
     """
     w = purchase_weights(g.edges)
-    m = product_cooccurrence(w, ordered=True).select(
-        F.col("item_1").alias("product_id"), F.col("item_2").alias("rec"), F.col("score").alias("m"))
+    m = _checkpointed(product_cooccurrence(w, ordered=True).select(
+        F.col("item_1").alias("product_id"), F.col("item_2").alias("rec"), F.col("score").alias("m")))
+    per_product = Window.partitionBy("product_id").orderBy(F.desc("m"), "rec")
+    ranked = _checkpointed(m.withColumn("_rk", F.row_number().over(per_product)))
     breadth = w.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
     single = w.join(breadth.filter(F.col("_k") == 1), "customer_id").select("customer_id", "product_id", "w")
     multi = w.join(breadth.filter(F.col("_k") > 1), "customer_id").select("customer_id", "product_id", "w")
 
-    per_product = Window.partitionBy("product_id").orderBy(F.desc("m"), "rec")
-    top_m = m.withColumn("_r", F.row_number().over(per_product)).filter(F.col("_r") <= n)
-    single_recs = (single.join(top_m, "product_id")
+    single_recs = (single.join(ranked.filter(F.col("_rk") <= n), "product_id")
                    .select("customer_id", F.col("rec").alias("product_id"),
                            (F.col("w") * F.col("m")).alias("score")))
-
-    summed = (multi.join(m, "product_id")
-              .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score"))
-              .join(w.select("customer_id", F.col("product_id").alias("rec")),
-                    ["customer_id", "rec"], "left_anti"))
-    per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
-    multi_recs = (summed.withColumn("_r", F.row_number().over(per_customer))
-                  .filter(F.col("_r") <= n)
-                  .select("customer_id", F.col("rec").alias("product_id"), "score"))
+    bought = w.select("customer_id", F.col("product_id").alias("rec"))
+    multi_recs = _threshold_top_n(multi, ranked, m, bought, n, start=4 * n)
     return (single_recs.unionByName(multi_recs).filter(F.col("score") > 0)
             .join(g.products, "product_id")
             .select("customer_id", "product_id", "category", F.col("score").cast("bigint").alias("score")))

@@ -100,3 +100,52 @@ def test_louvain_splits_two_bipartite_blocks(spark):
     assert len({got[x] for x in right[0] + right[1]}) == 1
     assert got["A0"] != got["B0"]
     assert got["A0"] == min(left[0] + left[1]) and got["z"] == "z"
+
+
+def test_copurchase_threshold_search_matches_brute_force(spark):
+    import random
+    from mercato.operators.graph import PurchaseGraph, copurchase_recommendations
+    import mercato.operators.graph as graph_ops
+    rnd = random.Random(7)
+    # Made-up purchases: one very popular product and a few busy customers.
+    edges = []
+    for i in range(60):
+        c = f"c{i:02d}"
+        for k in range(rnd.choice([1, 1, 2, 3, 6])):
+            p = "p00" if rnd.random() < 0.5 else f"p{rnd.randrange(1, 25):02d}"
+            edges.append((c, p, f"o{i}-{k}"))
+    products = sorted({p for _, p, _ in edges})
+    w = collections.Counter((c, p) for c, p, _ in edges)
+    by_c = collections.defaultdict(dict)
+    for (c, p), x in w.items():
+        by_c[c][p] = x
+    expected = set()
+    for c, basket in by_c.items():
+        scores = collections.Counter()
+        for c2, basket2 in by_c.items():
+            if c2 == c:
+                continue
+            overlap = sum(x * basket2.get(p, 0) for p, x in basket.items())
+            for r, y in basket2.items():
+                if r not in basket and overlap * y > 0:
+                    scores[r] += overlap * y
+        for r, sc in sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:3]:
+            expected.add((c, r, sc))
+    g = PurchaseGraph(
+        spark.createDataFrame([(c,) for c in by_c], "customer_id string").selectExpr(
+            "customer_id", "'x' AS city", "'X' AS state"),
+        spark.createDataFrame([(p, "cat") for p in products], "product_id string, category string"),
+        spark.createDataFrame([(c, p, o, None, None) for c, p, o in edges],
+                              "customer_id string, product_id string, order_id string, "
+                              "price decimal(18,2), freight_value decimal(18,2)"))
+    original = graph_ops._threshold_top_n
+
+    def shallow(basket, ranked, m, bought, n, start):
+        return original(basket, ranked, m, bought, n, start=1)
+
+    graph_ops._threshold_top_n = shallow
+    try:
+        got = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+    finally:
+        graph_ops._threshold_top_n = original
+    assert got == expected
