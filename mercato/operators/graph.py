@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import MONEY, money
 
 
+# Rows a direct pair join may produce before the pruned search is used instead.
+PAIR_ROW_BUDGET = 50_000_000
+
+
 class PurchaseGraph(NamedTuple):
     customers: DataFrame  # customer_id, city, state
     products: DataFrame   # product_id, category
@@ -140,7 +144,15 @@ def top_cooccurring_pairs(weights: DataFrame, n: int, min_score: int = 1,
     ``2n`` items of largest U (those pairs exist).  Items with U < T are
     dropped before the pair join, so a very large basket only pairs the few
     items that matter.  Ties at the cut are kept and ordered by item ids.
+    When all pairs together stay under ``PAIR_ROW_BUDGET`` rows (one cheap
+    aggregate tells), the pairs are counted directly instead.
     """
+    pair_rows = (weights.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+                 .agg(F.sum(F.col("_k") * F.col("_k"))).first()[0] or 0)
+    if pair_rows <= PAIR_ROW_BUDGET:
+        return (product_cooccurrence(weights, group, item, weight, ordered=False)
+                .filter(F.col("score") >= min_score)
+                .orderBy(F.desc("score"), "item_1", "item_2").limit(n))
     group_max = weights.groupBy(group).agg(F.max(weight).alias("_gmax"))
     bound = (weights.join(group_max, group)
              .groupBy(item).agg(F.sum(F.col(weight) * F.col("_gmax")).alias("_u")))
@@ -267,7 +279,7 @@ def _threshold_top_n(basket: DataFrame, ranked: DataFrame, m: DataFrame, bought:
     done when its n-th best candidate beats that bound (or the bound is 0);
     the rest go round again with L four times larger.
     """
-    pending = _checkpointed(basket.select("customer_id").distinct())
+    pending = basket.select("customer_id").distinct()
     parts: list[DataFrame] = []
     depth = start
     while True:
@@ -310,22 +322,40 @@ def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
     each row of M is ranked.  Customers with a single product p take the top
     of M(p, .) directly; the others use an exact threshold search that reads
     rows only as deep as needed, so a bestseller's long row is not expanded
-    for every one of its buyers.
+    for every one of its buyers; when the full expansion stays under
+    ``PAIR_ROW_BUDGET`` rows it is summed directly instead.
     """
     w = purchase_weights(g.edges)
-    m = _checkpointed(product_cooccurrence(w, ordered=True).select(
-        F.col("item_1").alias("product_id"), F.col("item_2").alias("rec"), F.col("score").alias("m")))
-    per_product = Window.partitionBy("product_id").orderBy(F.desc("m"), "rec")
-    ranked = _checkpointed(m.withColumn("_rk", F.row_number().over(per_product)))
+    m = product_cooccurrence(w, ordered=True).select(
+        F.col("item_1").alias("product_id"), F.col("item_2").alias("rec"), F.col("score").alias("m"))
     breadth = w.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
-    single = w.join(breadth.filter(F.col("_k") == 1), "customer_id").select("customer_id", "product_id", "w")
-    multi = w.join(breadth.filter(F.col("_k") > 1), "customer_id").select("customer_id", "product_id", "w")
-
-    single_recs = (single.join(ranked.filter(F.col("_rk") <= n), "product_id")
+    with_k = w.join(breadth, "customer_id")
+    single = with_k.filter(F.col("_k") == 1).select("customer_id", "product_id", "w")
+    multi = with_k.filter(F.col("_k") > 1).select("customer_id", "product_id", "w")
+    bought = w.select("customer_id", F.col("product_id").alias("rec"))
+    # Upper bound of each M row's length from the baskets alone, and of the rows a
+    # direct expansion of the multi-product customers would produce.
+    row_bound = (with_k.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_len")))
+    expansion = (with_k.filter(F.col("_k") > 1).join(row_bound, "product_id")
+                 .agg(F.sum("_len")).first()[0] or 0)
+    per_product = Window.partitionBy("product_id").orderBy(F.desc("m"), "rec")
+    if expansion <= PAIR_ROW_BUDGET:
+        top_m = m.withColumn("_rk", F.row_number().over(per_product)).filter(F.col("_rk") <= n)
+        summed = (multi.join(m, "product_id")
+                  .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score"))
+                  .join(bought, ["customer_id", "rec"], "left_anti"))
+        per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
+        multi_recs = (summed.withColumn("_r", F.row_number().over(per_customer))
+                      .filter(F.col("_r") <= n)
+                      .select("customer_id", F.col("rec").alias("product_id"), "score"))
+    else:
+        ranked = _checkpointed(m.withColumn("_rk", F.row_number().over(per_product)))
+        top_m = ranked.filter(F.col("_rk") <= n)
+        multi_recs = _threshold_top_n(multi, ranked, ranked.select("product_id", "rec", "m"),
+                                      bought, n, start=4 * n)
+    single_recs = (single.join(top_m, "product_id")
                    .select("customer_id", F.col("rec").alias("product_id"),
                            (F.col("w") * F.col("m")).alias("score")))
-    bought = w.select("customer_id", F.col("product_id").alias("rec"))
-    multi_recs = _threshold_top_n(multi, ranked, m, bought, n, start=4 * n)
     return (single_recs.unionByName(multi_recs).filter(F.col("score") > 0)
             .join(g.products, "product_id")
             .select("customer_id", "product_id", "category", F.col("score").cast("bigint").alias("score")))

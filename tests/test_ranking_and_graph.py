@@ -143,9 +143,29 @@ def test_copurchase_threshold_search_matches_brute_force(spark):
     def shallow(basket, ranked, m, bought, n, start):
         return original(basket, ranked, m, bought, n, start=1)
 
+    budget = graph_ops.PAIR_ROW_BUDGET
     graph_ops._threshold_top_n = shallow
     try:
-        got = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+        direct = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+        graph_ops.PAIR_ROW_BUDGET = 0
+        searched = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
     finally:
         graph_ops._threshold_top_n = original
-    assert got == expected
+        graph_ops.PAIR_ROW_BUDGET = budget
+    assert direct == expected
+    assert searched == expected
+
+
+def test_pruned_pair_search_matches_direct_count(spark):
+    import mercato.operators.graph as graph_ops
+    rows = [(f"c{i % 17}", f"p{(i * i) % 23}", 1 + i % 3) for i in range(200)]
+    weights = (spark.createDataFrame(rows, "customer_id string, product_id string, w int")
+               .groupBy("customer_id", "product_id").agg(F.sum("w").alias("w")))
+    direct = [tuple(r) for r in graph_ops.top_cooccurring_pairs(weights, 5).collect()]
+    budget = graph_ops.PAIR_ROW_BUDGET
+    graph_ops.PAIR_ROW_BUDGET = 0
+    try:
+        pruned = [tuple(r) for r in graph_ops.top_cooccurring_pairs(weights, 5).collect()]
+    finally:
+        graph_ops.PAIR_ROW_BUDGET = budget
+    assert pruned == direct and len(direct) == 5
