@@ -287,3 +287,49 @@ def daily_anomalies(fact: DataFrame, k: float = 2.0) -> DataFrame:
             .select("order_date", "orders", "avg_amount", flagged.alias("status"))
             .orderBy(F.desc("order_date")))
 
+
+
+def seller_performance(items: DataFrame, orders: DataFrame, sellers: DataFrame,
+                       reviews: DataFrame) -> DataFrame:
+    """Per known seller: lines, distinct orders, price and freight revenue, review score, on-time share.
+
+    Review scores and delivery outcomes belong to orders, so they are counted
+    once per (seller, order), never once per line.  Every step is a two-stage
+    aggregation, so a seller with a large share of all lines is combined
+    map-side before its single reducer.
+    """
+    lines = (items.select("order_id", "seller_id", "price", "freight_value")
+             .join(sellers.select("seller_id", "seller_state"), "seller_id"))
+    per_order = (lines.groupBy("seller_id", "seller_state", "order_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_p"),
+                      F.sum("freight_value").alias("_f")))
+    order_facts = orders.select(
+        "order_id",
+        F.when(F.col("order_delivered_customer_date").isNotNull(),
+               F.coalesce(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"),
+                          F.lit(False))).alias("_on_time"))
+    order_scores = reviews.groupBy("order_id").agg(F.sum("review_score").alias("_ss"),
+                                                    F.count(F.lit(1)).alias("_sn"))
+    joined = per_order.join(order_facts, "order_id", "left").join(order_scores, "order_id", "left")
+    return (joined.groupBy("seller_id", "seller_state")
+            .agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("orders"),
+                 money(F.sum("_p")).alias("revenue"), money(F.sum("_f")).alias("freight"),
+                 F.sum("_ss").alias("_ss"), F.sum("_sn").alias("_sn"),
+                 F.count_if(F.col("_on_time")).alias("_ot"), F.count("_on_time").alias("_delivered"))
+            .select("seller_id", "seller_state", "lines", "orders", "revenue", "freight",
+                    ratio(F.col("_ss"), F.col("_sn")).alias("avg_review_score"),
+                    ratio(F.col("_ot"), F.col("_delivered")).alias("on_time_share"))
+            .orderBy(F.desc("revenue"), "seller_id"))
+
+
+def payment_mix(payments: DataFrame) -> DataFrame:
+    """Per payment type and installment count: payments, distinct orders, value, mean value."""
+    per_order = (payments.groupBy("payment_type", "payment_installments", "order_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("payment_value").alias("_v")))
+    return (per_order.groupBy("payment_type", "payment_installments")
+            .agg(F.sum("_n").alias("payments"), F.count(F.lit(1)).alias("orders"),
+                 F.sum("_v").alias("_v"))
+            .select("payment_type", "payment_installments", "payments", "orders",
+                    money("_v").alias("total_value"),
+                    ratio(F.col("_v"), F.col("payments")).alias("avg_value"))
+            .orderBy(F.desc("total_value"), "payment_type", "payment_installments"))

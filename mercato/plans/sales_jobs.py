@@ -273,3 +273,39 @@ stats AS (SELECT avg(avg_amount) AS m, stddev_samp(avg_amount) AS s FROM days)
 SELECT order_date, orders, avg_amount,
        CASE WHEN abs(avg_amount - m) > 2 * s THEN 'ANOMALY' ELSE 'NORMAL' END AS status
 FROM days, stats ORDER BY order_date DESC"""
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller-side report: volume, revenue, review score and on-time share per seller."""
+    t = Tables(spark, data_dir)
+    return sales.seller_performance(t.items, t.orders, t.sellers, t.reviews)
+
+
+SELLER_PERFORMANCE_SQL = with_blocks("clean_order_items", "clean_orders", "clean_sellers",
+                                     "clean_reviews") + """,
+per_order AS (
+  SELECT i.seller_id, s.seller_state, i.order_id, count(*) AS n, sum(i.price) AS p,
+         sum(i.freight_value) AS f
+  FROM clean_order_items i JOIN clean_sellers s ON s.seller_id = i.seller_id
+  GROUP BY 1, 2, 3),
+scores AS (SELECT order_id, sum(review_score) AS ss, count(*) AS sn FROM clean_reviews GROUP BY 1)
+SELECT po.seller_id, po.seller_state, CAST(sum(po.n) AS BIGINT) AS lines, count(*) AS orders,
+       CAST(sum(po.p) AS DECIMAL(18,2)) AS revenue, CAST(sum(po.f) AS DECIMAL(18,2)) AS freight,
+       CAST(sum(sc.ss) AS DOUBLE) / sum(sc.sn) AS avg_review_score,
+       CAST(count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL
+                             AND o.order_delivered_customer_date <= o.order_estimated_delivery_date) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL), 0) AS on_time_share
+FROM per_order po LEFT JOIN clean_orders o ON o.order_id = po.order_id
+LEFT JOIN scores sc ON sc.order_id = po.order_id
+GROUP BY 1, 2 ORDER BY revenue DESC, seller_id"""
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, orders and value per payment type and installment count."""
+    return sales.payment_mix(Tables(spark, data_dir).payments)
+
+
+PAYMENT_MIX_SQL = with_blocks("clean_payments") + """
+SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_value, avg(payment_value) AS avg_value
+FROM clean_payments GROUP BY 1, 2 ORDER BY total_value DESC, 1, 2"""

@@ -35,6 +35,7 @@ CASES = [
     (graph_jobs, "product_pagerank"), (graph_jobs, "customer_360"),
     (recommender_jobs, "id_indexing"), (recommender_jobs, "interaction_ratings"),
     (stream_jobs, "latest_events_per_customer"), (stream_jobs, "activity_minute_buckets"),
+    (sales_jobs, "seller_performance"), (sales_jobs, "payment_mix"),
 ]
 
 ODD_CASES = [
