@@ -20,6 +20,8 @@ from mercato.functions.columns import MONEY, money
 
 # Rows a direct pair join may produce before the pruned search is used instead.
 PAIR_ROW_BUDGET = 50_000_000
+# Baskets with more distinct products than this are kept out of product co-occurrence.
+HEAVY_BASKET = 1000
 
 
 class PurchaseGraph(NamedTuple):
@@ -269,31 +271,34 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _threshold_top_n(basket: DataFrame, ranked: DataFrame, m: DataFrame, bought: DataFrame,
+def _threshold_top_n(members: DataFrame, ranked: DataFrame, bought: DataFrame,
                      n: int, start: int) -> DataFrame:
-    """Exact top ``n`` of sum_p w(c,p) M(p,r) per customer, reading each M row only to depth L.
-
-    Candidates are the items within the first L of any of the customer's rows;
-    their scores are summed exactly.  An item outside every first L scores at
-    most sum_p w(c,p) * M_p[L+1] (the next value of each row).  A customer is
-    done when its n-th best candidate beats that bound (or the bound is 0);
-    the rest go round again with L four times larger.
+    """Exact top ``n`` of sum over lists of weight * list value, per customer.
+
+    ``members`` holds (customer_id, list_id, w); ``ranked`` holds every list's
+    (list_id, rec, m, _rk) with ``_rk`` the rank of ``rec`` in its list.  Each
+    list is read only to depth L: candidates are the items within the first L
+    of any of the customer's lists, and their scores are summed exactly.  An
+    item outside every first L scores at most sum of w * (the list's value at
+    rank L+1).  A customer is done when its n-th best candidate beats that
+    bound (or the bound is 0); the rest go round again with L four times larger.
     """
-    pending = basket.select("customer_id").distinct()
+    values = ranked.select("list_id", "rec", "m")
+    pending = members.select("customer_id").distinct()
     parts: list[DataFrame] = []
     depth = start
     while True:
-        b = basket.join(pending, "customer_id", "left_semi")
-        cand = (b.join(ranked.filter(F.col("_rk") <= depth).select("product_id", "rec"), "product_id")
+        b = members.join(pending, "customer_id", "left_semi")
+        cand = (b.join(ranked.filter(F.col("_rk") <= depth).select("list_id", "rec"), "list_id")
                 .select("customer_id", "rec").distinct()
                 .join(bought, ["customer_id", "rec"], "left_anti"))
-        exact = (cand.join(b, "customer_id").join(m, ["product_id", "rec"])
+        exact = (cand.join(b, "customer_id").join(values, ["list_id", "rec"])
                  .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score")))
         per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
         top = _checkpointed(exact.withColumn("_r", F.row_number().over(per_customer))
                             .filter(F.col("_r") <= n))
-        nxt = ranked.filter(F.col("_rk") == depth + 1).select("product_id", F.col("m").alias("_next"))
-        bound = (b.join(nxt, "product_id", "left")
+        nxt = ranked.filter(F.col("_rk") == depth + 1).select("list_id", F.col("m").alias("_next"))
+        bound = (b.join(nxt, "list_id", "left")
                  .groupBy("customer_id")
                  .agg(F.sum(F.col("w") * F.coalesce("_next", F.lit(0))).alias("_bound")))
         last = top.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"), F.min("score").alias("_s"))
@@ -317,31 +322,51 @@ def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
     """For every customer, the ``n`` unbought products most bought by its co-buyers.
 
     score(c, r) = sum over p, c2 <> c of w(c,p) w(c2,p) w(c2,r) for r not bought
-    by c.  Since w(c, r) = 0 for such r, this equals sum over p of w(c,p) M(p,r)
-    with M(p, r) = sum over all c2 of w(c2,p) w(c2,r), so M is computed once and
-    each row of M is ranked.  Customers with a single product p take the top
-    of M(p, .) directly; the others use an exact threshold search that reads
-    rows only as deep as needed, so a bestseller's long row is not expanded
-    for every one of its buyers; when the full expansion stays under
-    ``PAIR_ROW_BUDGET`` rows it is summed directly instead.
+    by c.  Since w(c, r) = 0 for such r, this is a weighted sum of ranked lists:
+    for each product p the customer bought, the row M(p, .) of the co-occurrence
+    table M(p, r) = sum over ordinary customers c2 of w(c2,p) w(c2,r), weighted
+    by w(c, p); and for each heavy customer h (a basket of more than
+    ``HEAVY_BASKET`` products), h's own purchase vector w(h, .), weighted by the
+    overlap sum over p of w(c,p) w(h,p).  Heavy baskets never enter M, so a
+    customer holding a large share of all rows adds one list instead of the
+    square of its basket.  A customer with a single list takes that list's top
+    directly; the others are summed directly when the expansion stays under
+    ``PAIR_ROW_BUDGET`` rows, else found by an exact threshold search that reads
+    each list only as deep as needed.
     """
-    w = purchase_weights(g.edges)
-    m = product_cooccurrence(w, ordered=True).select(
-        F.col("item_1").alias("product_id"), F.col("item_2").alias("rec"), F.col("score").alias("m"))
+    # The weights feed every branch below; materialise them once.
+    w = _checkpointed(purchase_weights(g.edges))
     breadth = w.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
-    with_k = w.join(breadth, "customer_id")
-    single = with_k.filter(F.col("_k") == 1).select("customer_id", "product_id", "w")
-    multi = with_k.filter(F.col("_k") > 1).select("customer_id", "product_id", "w")
+    with_k = _checkpointed(w.join(breadth, "customer_id"))
+    light = with_k.filter(F.col("_k") <= HEAVY_BASKET)
+    heavy = with_k.filter(F.col("_k") > HEAVY_BASKET).select(
+        F.col("customer_id").alias("heavy_id"), "product_id", F.col("w").alias("hw"))
+    pid = F.concat(F.lit("p:"), F.col("item_1"))
+    lists = (product_cooccurrence(light.select("customer_id", "product_id", "w"), ordered=True)
+             .select(pid.alias("list_id"), F.col("item_2").alias("rec"), F.col("score").alias("m"))
+             .unionByName(heavy.select(F.concat(F.lit("h:"), "heavy_id").alias("list_id"),
+                                       F.col("product_id").alias("rec"), F.col("hw").alias("m"))))
+    overlap = (w.join(heavy, "product_id").filter(F.col("customer_id") != F.col("heavy_id"))
+               .groupBy("customer_id", "heavy_id").agg(F.sum(F.col("w") * F.col("hw")).alias("w"))
+               .select("customer_id", F.concat(F.lit("h:"), "heavy_id").alias("list_id"), "w"))
+    members = (w.select("customer_id", F.concat(F.lit("p:"), "product_id").alias("list_id"), "w")
+               .unionByName(overlap))
+    count = members.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_lists"))
+    with_count = members.join(count, "customer_id")
+    single = with_count.filter(F.col("_lists") == 1).select("customer_id", "list_id", "w")
+    multi = with_count.filter(F.col("_lists") > 1).select("customer_id", "list_id", "w")
     bought = w.select("customer_id", F.col("product_id").alias("rec"))
-    # Upper bound of each M row's length from the baskets alone, and of the rows a
-    # direct expansion of the multi-product customers would produce.
-    row_bound = (with_k.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_len")))
-    expansion = (with_k.filter(F.col("_k") > 1).join(row_bound, "product_id")
-                 .agg(F.sum("_len")).first()[0] or 0)
-    per_product = Window.partitionBy("product_id").orderBy(F.desc("m"), "rec")
+    # Upper bounds of list lengths from the baskets alone, and of the rows a
+    # direct expansion of the multi-list customers would produce.
+    lengths = (light.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_len"))
+               .select(F.concat(F.lit("p:"), "product_id").alias("list_id"), "_len")
+               .unionByName(heavy.groupBy("heavy_id").agg(F.count(F.lit(1)).alias("_len"))
+                            .select(F.concat(F.lit("h:"), "heavy_id").alias("list_id"), "_len")))
+    expansion = multi.join(lengths, "list_id").agg(F.sum("_len")).first()[0] or 0
+    per_list = Window.partitionBy("list_id").orderBy(F.desc("m"), "rec")
     if expansion <= PAIR_ROW_BUDGET:
-        top_m = m.withColumn("_rk", F.row_number().over(per_product)).filter(F.col("_rk") <= n)
-        summed = (multi.join(m, "product_id")
+        top_lists = lists.withColumn("_rk", F.row_number().over(per_list)).filter(F.col("_rk") <= n)
+        summed = (multi.join(lists, "list_id")
                   .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score"))
                   .join(bought, ["customer_id", "rec"], "left_anti"))
         per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
@@ -349,11 +374,12 @@ def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
                       .filter(F.col("_r") <= n)
                       .select("customer_id", F.col("rec").alias("product_id"), "score"))
     else:
-        ranked = _checkpointed(m.withColumn("_rk", F.row_number().over(per_product)))
-        top_m = ranked.filter(F.col("_rk") <= n)
-        multi_recs = _threshold_top_n(multi, ranked, ranked.select("product_id", "rec", "m"),
-                                      bought, n, start=4 * n)
-    single_recs = (single.join(top_m, "product_id")
+        ranked = _checkpointed(lists.withColumn("_rk", F.row_number().over(per_list)))
+        top_lists = ranked.filter(F.col("_rk") <= n)
+        multi_recs = _threshold_top_n(multi, ranked, bought, n, start=4 * n)
+    # A single list never holds the customer's own product: M has no diagonal and
+    # a heavy customer's own list is left out, so its top needs no exclusion.
+    single_recs = (single.join(top_lists, "list_id")
                    .select("customer_id", F.col("rec").alias("product_id"),
                            (F.col("w") * F.col("m")).alias("score")))
     return (single_recs.unionByName(multi_recs).filter(F.col("score") > 0)

@@ -140,20 +140,27 @@ def test_copurchase_threshold_search_matches_brute_force(spark):
                               "price decimal(18,2), freight_value decimal(18,2)"))
     original = graph_ops._threshold_top_n
 
-    def shallow(basket, ranked, m, bought, n, start):
-        return original(basket, ranked, m, bought, n, start=1)
+    def shallow(members, ranked, bought, n, start):
+        return original(members, ranked, bought, n, start=1)
 
-    budget = graph_ops.PAIR_ROW_BUDGET
+    def run():
+        return {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+
+    budget, heavy = graph_ops.PAIR_ROW_BUDGET, graph_ops.HEAVY_BASKET
     graph_ops._threshold_top_n = shallow
     try:
-        direct = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+        results = {"direct": run()}
         graph_ops.PAIR_ROW_BUDGET = 0
-        searched = {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
+        results["searched"] = run()
+        graph_ops.HEAVY_BASKET = 2
+        results["searched, heavy baskets as lists"] = run()
+        graph_ops.PAIR_ROW_BUDGET = budget
+        results["direct, heavy baskets as lists"] = run()
     finally:
         graph_ops._threshold_top_n = original
-        graph_ops.PAIR_ROW_BUDGET = budget
-    assert direct == expected
-    assert searched == expected
+        graph_ops.PAIR_ROW_BUDGET, graph_ops.HEAVY_BASKET = budget, heavy
+    for name, got in results.items():
+        assert got == expected, name
 
 
 def test_pruned_pair_search_matches_direct_count(spark):
