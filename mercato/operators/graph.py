@@ -233,31 +233,47 @@ def product_similarity(g: PurchaseGraph, min_common: int = 5, n: int = 20) -> Da
 def similar_customers(orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """Ordered customer pairs by distinct products bought in common.
 
-    Pairs are counted once with c1 < c2 and mirrored at the end.  Candidate
-    pairs are pruned exactly: a pair sharing k products needs both customers
-    to hold at least k distinct products, and a lower bound for the n-th best
-    count comes from the pairs among the customers with the widest baskets.
+    Exact, without pairing every buyer of a popular product.  A lower bound T
+    for the n-th best count comes from the pairs among the customers with
+    the widest baskets (those pairs exist).  Only customers holding at least
+    T products can qualify, and two baskets sharing at least T products must
+    share one among each basket's |B| - T + 1 least popular products (prefix
+    filtering), so candidate pairs are generated from those prefixes only and
+    then counted exactly.  Pairs are found once with c1 < c2 and mirrored.
     """
-    cp = (orders.select("order_id", "customer_id").join(items.select("order_id", "product_id"), "order_id")
-          .select("customer_id", "product_id").distinct())
+    cp = _checkpointed(
+        orders.select("order_id", "customer_id").join(items.select("order_id", "product_id"), "order_id")
+        .select("customer_id", "product_id").distinct())
     width = cp.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_d"))
 
-    def pair_counts(basket: DataFrame) -> DataFrame:
-        a = basket.select(F.col("customer_id").alias("customer_1"), "product_id")
-        b = basket.select(F.col("customer_id").alias("customer_2"), "product_id")
+    def pair_counts(a_side: DataFrame, b_side: DataFrame) -> DataFrame:
+        a = a_side.select(F.col("customer_id").alias("customer_1"), "product_id")
+        b = b_side.select(F.col("customer_id").alias("customer_2"), "product_id")
         return (a.join(b, "product_id").filter(F.col("customer_1") < F.col("customer_2"))
                 .groupBy("customer_1", "customer_2").agg(F.count(F.lit(1)).alias("common_products")))
 
-    # Lower bound: the n-th best count among pairs of the 4n widest customers.
     wide = width.orderBy(F.desc("_d"), "customer_id").limit(4 * n).select("customer_id")
-    bound_rows = (pair_counts(cp.join(wide, "customer_id", "left_semi"))
-                  .orderBy(F.desc("common_products")).limit(n)
+    seed = cp.join(wide, "customer_id", "left_semi")
+    bound_rows = (pair_counts(seed, seed).orderBy(F.desc("common_products")).limit(n)
                   .agg(F.min("common_products").alias("_t"), F.count(F.lit(1)).alias("_k")).collect())
     threshold = 1
     if bound_rows and bound_rows[0]["_k"] >= n and bound_rows[0]["_t"]:
         threshold = int(bound_rows[0]["_t"])
-    eligible = width.filter(F.col("_d") >= threshold).select("customer_id")
-    counted = (pair_counts(cp.join(eligible, "customer_id", "left_semi"))
+    popularity = cp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_pop"))
+    eligible = (cp.join(width.filter(F.col("_d") >= threshold), "customer_id")
+                .join(popularity, "product_id"))
+    rarest_first = Window.partitionBy("customer_id").orderBy("_pop", "product_id")
+    prefix = (eligible.withColumn("_pos", F.row_number().over(rarest_first))
+              .filter(F.col("_pos") <= F.col("_d") - threshold + 1)
+              .select("customer_id", "product_id"))
+    a = prefix.select(F.col("customer_id").alias("customer_1"), "product_id")
+    b = prefix.select(F.col("customer_id").alias("customer_2"), "product_id")
+    candidates = (a.join(b, "product_id").filter(F.col("customer_1") < F.col("customer_2"))
+                  .select("customer_1", "customer_2").distinct())
+    basket_1 = cp.select(F.col("customer_id").alias("customer_1"), "product_id")
+    basket_2 = cp.select(F.col("customer_id").alias("customer_2"), "product_id")
+    counted = (candidates.join(basket_1, "customer_1").join(basket_2, ["customer_2", "product_id"])
+               .groupBy("customer_1", "customer_2").agg(F.count(F.lit(1)).alias("common_products"))
                .filter(F.col("common_products") >= threshold))
     both = counted.unionByName(counted.select(
         F.col("customer_2").alias("customer_1"), F.col("customer_1").alias("customer_2"),

@@ -176,3 +176,24 @@ def test_pruned_pair_search_matches_direct_count(spark):
     finally:
         graph_ops.PAIR_ROW_BUDGET = budget
     assert pruned == direct and len(direct) == 5
+
+
+def test_similar_customers_with_a_product_everyone_buys(spark):
+    import random
+    from mercato.operators.graph import similar_customers
+    rnd = random.Random(3)
+    # Made-up orders: every customer buys p-hot, plus a few other products.
+    orders, lines = [], []
+    baskets = {}
+    for i in range(40):
+        c = f"c{i:02d}"
+        basket = {"p-hot"} | {f"p{rnd.randrange(12):02d}" for _ in range(rnd.choice([0, 1, 2, 4, 7]))}
+        baskets[c] = basket
+        for k, p in enumerate(sorted(basket)):
+            orders.append((f"o{i}-{k}", c))
+            lines.append((f"o{i}-{k}", p))
+    pairs = sorted(((len(baskets[a] & baskets[b]), a, b) for a in baskets for b in baskets if a != b),
+                   key=lambda t: (-t[0], t[1], t[2]))[:10]
+    got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
+                            spark.createDataFrame(lines, "order_id string, product_id string"), 10).collect()
+    assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
