@@ -216,68 +216,111 @@ def bought_together(items: DataFrame, min_count: int = 1) -> DataFrame:
 def product_similarity(g: PurchaseGraph, min_common: int = 5, n: int = 20) -> DataFrame:
     """Product pairs p < p2 with more than ``min_common`` distinct common customers.
 
-    Counting distinct customers is the co-occurrence score with unit weights;
-    candidates are pruned exactly by :func:`top_cooccurring_pairs`, which
-    also drops every product bought by ``min_common`` customers or fewer.
+    Exact without pairing every product of a customer with a huge basket: a
+    lower bound for the n-th best count (at least ``min_common + 1``) limits
+    the search to pairs reaching it, which :func:`overlap_pairs_at_least`
+    finds by prefix filtering over each product's customers.
     """
-    cp = g.edges.select("customer_id", "product_id").distinct().withColumn("w", F.lit(1))
-    pairs = top_cooccurring_pairs(cp, n, min_score=min_common + 1)
+    cp = _checkpointed(g.edges.select("customer_id", "product_id").distinct())
+    pairs = (top_overlap_pairs(cp, "product_id", "customer_id", n, floor=min_common + 1)
+             .orderBy(F.desc("common"), "set_1", "set_2").limit(n))
     cat = g.products
-    return (pairs.join(cat.select(F.col("product_id").alias("item_1"), F.col("category").alias("category_1")), "item_1")
-            .join(cat.select(F.col("product_id").alias("item_2"), F.col("category").alias("category_2")), "item_2")
-            .select(F.col("item_1").alias("product_1"), F.col("item_2").alias("product_2"),
-                    "category_1", "category_2", F.col("score").cast("bigint").alias("common_customers"))
+    return (pairs.join(cat.select(F.col("product_id").alias("set_1"), F.col("category").alias("category_1")), "set_1")
+            .join(cat.select(F.col("product_id").alias("set_2"), F.col("category").alias("category_2")), "set_2")
+            .select(F.col("set_1").alias("product_1"), F.col("set_2").alias("product_2"),
+                    "category_1", "category_2", F.col("common").cast("bigint").alias("common_customers"))
             .orderBy(F.desc("common_customers"), "product_1", "product_2"))
 
 
+def overlap_lower_bound(members: DataFrame, set_col: str, elem_col: str, n: int,
+                        floor: int = 1) -> int:
+    """A lower bound for the n-th largest overlap between two sets (at least ``floor``).
+
+    The overlaps among the ``4n`` largest sets are real pairs, so their n-th
+    best is a valid bound; the computation touches only those sets.
+    """
+    width = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("_d"))
+    wide = width.orderBy(F.desc("_d"), set_col).limit(4 * n).select(set_col)
+    seed = members.join(wide, set_col, "left_semi")
+    a = seed.select(F.col(set_col).alias("_s1"), elem_col)
+    b = seed.select(F.col(set_col).alias("_s2"), elem_col)
+    row = (a.join(b, elem_col).filter(F.col("_s1") < F.col("_s2"))
+           .groupBy("_s1", "_s2").agg(F.count(F.lit(1)).alias("_c"))
+           .orderBy(F.desc("_c")).limit(n)
+           .agg(F.min("_c").alias("_t"), F.count(F.lit(1)).alias("_k")).first())
+    if row is not None and row["_k"] >= n and row["_t"]:
+        return max(floor, int(row["_t"]))
+    return floor
+
+
+def overlap_pairs_at_least(members: DataFrame, set_col: str, elem_col: str,
+                           threshold: int) -> DataFrame:
+    """All set pairs s1 < s2 sharing at least ``threshold`` elements, with the count.
+
+    Exact prefix filtering: order each set's elements from least to most
+    common; two sets sharing ``threshold`` elements must share one among each
+    set's first |S| - threshold + 1, so candidate pairs come from those
+    prefixes only (a very common element is never in a prefix once the
+    threshold is 2 or more) and are then counted exactly.  Sets smaller than
+    the threshold are dropped first.
+    """
+    width = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("_d"))
+    popularity = members.groupBy(elem_col).agg(F.count(F.lit(1)).alias("_pop"))
+    eligible = (members.join(width.filter(F.col("_d") >= threshold), set_col)
+                .join(popularity, elem_col))
+    rarest_first = Window.partitionBy(set_col).orderBy("_pop", elem_col)
+    prefix = (eligible.withColumn("_pos", F.row_number().over(rarest_first))
+              .filter(F.col("_pos") <= F.col("_d") - threshold + 1)
+              .select(set_col, elem_col))
+    a = prefix.select(F.col(set_col).alias("set_1"), elem_col)
+    b = prefix.select(F.col(set_col).alias("set_2"), elem_col)
+    candidates = (a.join(b, elem_col).filter(F.col("set_1") < F.col("set_2"))
+                  .select("set_1", "set_2").distinct())
+    side_1 = members.select(F.col(set_col).alias("set_1"), elem_col)
+    side_2 = members.select(F.col(set_col).alias("set_2"), elem_col)
+    return (candidates.join(side_1, "set_1").join(side_2, ["set_2", elem_col])
+            .groupBy("set_1", "set_2").agg(F.count(F.lit(1)).alias("common"))
+            .filter(F.col("common") >= threshold))
+
+
+def top_overlap_pairs(members: DataFrame, set_col: str, elem_col: str, n: int,
+                      floor: int = 1) -> DataFrame:
+    """Set pairs s1 < s2 sharing at least ``floor`` elements, enough to hold the top ``n``.
+
+    When the pair rows of a direct self-join stay under ``PAIR_ROW_BUDGET``
+    (sum over elements of their sets squared, one cheap aggregate), pairs are
+    counted directly; otherwise a lower bound for the n-th best count limits
+    the search and prefix filtering finds the pairs reaching it.
+    """
+    pair_rows = (members.groupBy(elem_col).agg(F.count(F.lit(1)).alias("_c"))
+                 .agg(F.sum(F.col("_c") * F.col("_c"))).first()[0] or 0)
+    if pair_rows <= PAIR_ROW_BUDGET:
+        a = members.select(F.col(set_col).alias("set_1"), elem_col)
+        b = members.select(F.col(set_col).alias("set_2"), elem_col)
+        return (a.join(b, elem_col).filter(F.col("set_1") < F.col("set_2"))
+                .groupBy("set_1", "set_2").agg(F.count(F.lit(1)).alias("common"))
+                .filter(F.col("common") >= floor))
+    threshold = overlap_lower_bound(members, set_col, elem_col, n, floor)
+    return overlap_pairs_at_least(members, set_col, elem_col, threshold)
+
+
 def similar_customers(orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """Ordered customer pairs by distinct products bought in common.
 
-    Exact, without pairing every buyer of a popular product.  A lower bound T
-    for the n-th best count comes from the pairs among the customers with
-    the widest baskets (those pairs exist).  Only customers holding at least
-    T products can qualify, and two baskets sharing at least T products must
-    share one among each basket's |B| - T + 1 least popular products (prefix
-    filtering), so candidate pairs are generated from those prefixes only and
-    then counted exactly.  Pairs are found once with c1 < c2 and mirrored.
+    Exact without pairing every buyer of a popular product: a lower bound for
+    the n-th best count limits the search to pairs reaching it, which
+    :func:`overlap_pairs_at_least` finds by prefix filtering.  Pairs are found
+    once with c1 < c2 and mirrored.
     """
     cp = _checkpointed(
         orders.select("order_id", "customer_id").join(items.select("order_id", "product_id"), "order_id")
         .select("customer_id", "product_id").distinct())
-    width = cp.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_d"))
-
-    def pair_counts(a_side: DataFrame, b_side: DataFrame) -> DataFrame:
-        a = a_side.select(F.col("customer_id").alias("customer_1"), "product_id")
-        b = b_side.select(F.col("customer_id").alias("customer_2"), "product_id")
-        return (a.join(b, "product_id").filter(F.col("customer_1") < F.col("customer_2"))
-                .groupBy("customer_1", "customer_2").agg(F.count(F.lit(1)).alias("common_products")))
-
-    wide = width.orderBy(F.desc("_d"), "customer_id").limit(4 * n).select("customer_id")
-    seed = cp.join(wide, "customer_id", "left_semi")
-    bound_rows = (pair_counts(seed, seed).orderBy(F.desc("common_products")).limit(n)
-                  .agg(F.min("common_products").alias("_t"), F.count(F.lit(1)).alias("_k")).collect())
-    threshold = 1
-    if bound_rows and bound_rows[0]["_k"] >= n and bound_rows[0]["_t"]:
-        threshold = int(bound_rows[0]["_t"])
-    popularity = cp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_pop"))
-    eligible = (cp.join(width.filter(F.col("_d") >= threshold), "customer_id")
-                .join(popularity, "product_id"))
-    rarest_first = Window.partitionBy("customer_id").orderBy("_pop", "product_id")
-    prefix = (eligible.withColumn("_pos", F.row_number().over(rarest_first))
-              .filter(F.col("_pos") <= F.col("_d") - threshold + 1)
-              .select("customer_id", "product_id"))
-    a = prefix.select(F.col("customer_id").alias("customer_1"), "product_id")
-    b = prefix.select(F.col("customer_id").alias("customer_2"), "product_id")
-    candidates = (a.join(b, "product_id").filter(F.col("customer_1") < F.col("customer_2"))
-                  .select("customer_1", "customer_2").distinct())
-    basket_1 = cp.select(F.col("customer_id").alias("customer_1"), "product_id")
-    basket_2 = cp.select(F.col("customer_id").alias("customer_2"), "product_id")
-    counted = (candidates.join(basket_1, "customer_1").join(basket_2, ["customer_2", "product_id"])
-               .groupBy("customer_1", "customer_2").agg(F.count(F.lit(1)).alias("common_products"))
-               .filter(F.col("common_products") >= threshold))
-    both = counted.unionByName(counted.select(
-        F.col("customer_2").alias("customer_1"), F.col("customer_1").alias("customer_2"),
-        "common_products"))
+    counted = top_overlap_pairs(cp, "customer_id", "product_id", n)
+    both = (counted.select(F.col("set_1").alias("customer_1"), F.col("set_2").alias("customer_2"),
+                           F.col("common").alias("common_products"))
+            .unionByName(counted.select(F.col("set_2").alias("customer_1"),
+                                        F.col("set_1").alias("customer_2"),
+                                        F.col("common").alias("common_products"))))
     return both.orderBy(F.desc("common_products"), "customer_1", "customer_2").limit(n)
 
 

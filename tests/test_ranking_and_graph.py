@@ -194,6 +194,14 @@ def test_similar_customers_with_a_product_everyone_buys(spark):
             lines.append((f"o{i}-{k}", p))
     pairs = sorted(((len(baskets[a] & baskets[b]), a, b) for a in baskets for b in baskets if a != b),
                    key=lambda t: (-t[0], t[1], t[2]))[:10]
-    got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
-                            spark.createDataFrame(lines, "order_id string, product_id string"), 10).collect()
-    assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
+    import mercato.operators.graph as graph_ops
+    budget = graph_ops.PAIR_ROW_BUDGET
+    try:
+        for forced in (budget, 0):
+            graph_ops.PAIR_ROW_BUDGET = forced
+            got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
+                                    spark.createDataFrame(lines, "order_id string, product_id string"),
+                                    10).collect()
+            assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
+    finally:
+        graph_ops.PAIR_ROW_BUDGET = budget
