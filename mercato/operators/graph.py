@@ -287,21 +287,24 @@ def top_overlap_pairs(members: DataFrame, set_col: str, elem_col: str, n: int,
                       floor: int = 1) -> DataFrame:
     """Set pairs s1 < s2 sharing at least ``floor`` elements, enough to hold the top ``n``.
 
-    When the pair rows of a direct self-join stay under ``PAIR_ROW_BUDGET``
-    (sum over elements of their sets squared, one cheap aggregate), pairs are
-    counted directly; otherwise a lower bound for the n-th best count limits
-    the search and prefix filtering finds the pairs reaching it.
+    A lower bound T for the n-th best count (from the largest sets) limits
+    the search to sets of at least T elements and pairs reaching T.  When the
+    pair rows of a direct self-join stay under ``PAIR_ROW_BUDGET`` (sum over
+    elements of their sets squared, one cheap aggregate) those pairs are
+    counted directly; otherwise prefix filtering finds them.
     """
+    threshold = overlap_lower_bound(members, set_col, elem_col, n, floor)
     pair_rows = (members.groupBy(elem_col).agg(F.count(F.lit(1)).alias("_c"))
                  .agg(F.sum(F.col("_c") * F.col("_c"))).first()[0] or 0)
-    if pair_rows <= PAIR_ROW_BUDGET:
-        a = members.select(F.col(set_col).alias("set_1"), elem_col)
-        b = members.select(F.col(set_col).alias("set_2"), elem_col)
-        return (a.join(b, elem_col).filter(F.col("set_1") < F.col("set_2"))
-                .groupBy("set_1", "set_2").agg(F.count(F.lit(1)).alias("common"))
-                .filter(F.col("common") >= floor))
-    threshold = overlap_lower_bound(members, set_col, elem_col, n, floor)
-    return overlap_pairs_at_least(members, set_col, elem_col, threshold)
+    if pair_rows > PAIR_ROW_BUDGET:
+        return overlap_pairs_at_least(members, set_col, elem_col, threshold)
+    width = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("_d"))
+    kept = members.join(width.filter(F.col("_d") >= threshold), set_col, "left_semi")
+    a = kept.select(F.col(set_col).alias("set_1"), elem_col)
+    b = kept.select(F.col(set_col).alias("set_2"), elem_col)
+    return (a.join(b, elem_col).filter(F.col("set_1") < F.col("set_2"))
+            .groupBy("set_1", "set_2").agg(F.count(F.lit(1)).alias("common"))
+            .filter(F.col("common") >= threshold))
 
 
 def similar_customers(orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
