@@ -38,8 +38,11 @@ SHINGLE = 4
 PERCENT = 85
 #: Large sets are dealt to parts by size class; each class ends at this multiple of the last.
 CLASS_RATIO = 1.5
-#: Parts beyond the differences allowed, so that sets with up to as many empty parts can skip them.
-SPARE_PARTS = 2
+#: Parts beyond the differences allowed: this share of them and two more.  Linked sets agree in more
+#: parts than these, so a set can skip its weak parts (one shingle or none) if they are no more.
+SPARE_SHARE = 0.1
+#: Up to this many chosen texts are picked from the documents without shuffling all of them.
+BROADCAST_ROWS = 500_000
 
 
 def small_size(percent: int) -> int:
@@ -50,14 +53,16 @@ def small_size(percent: int) -> int:
     return size
 
 
-def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Upper end and number of parts of each size class."""
+def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Upper end, number of parts and number of spare parts of each size class."""
     ends = [small_size(percent)]
     while ends[-1] < largest:
         ends.append(int(ends[-1] * CLASS_RATIO) + 1)
     ends = np.array(ends[1:] or [ends[0] + 1], np.int64)
     # Sets of sizes a, b with similarity t differ in (1 - t) / (1 + t) * (a + b) shingles at most.
-    return ends, 2 * ends * (100 - percent) // (100 + percent) + 1 + SPARE_PARTS
+    differences = 2 * ends * (100 - percent) // (100 + percent)
+    spare = (differences * SPARE_SHARE).astype(np.int64) + 2
+    return ends, differences + 1 + spare, spare
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +110,10 @@ WHOLE, SUBSET, PART = 0, 1, 2
 
 
 def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lists that each node is on: key, node and kind."""
+    """The lists that each node is on: key, node and kind.
+
+    ``need`` is how many lists two linked nodes share at least, if the other's need is not less.
+    """
     small = small_size(percent)
     for batch in slices(batches, "text"):
         first, weights, sums, nodes = _nodes(batch.column("text"))
@@ -114,12 +122,14 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         chosen = np.zeros(len(sizes), bool)
         chosen[distinct] = sizes[distinct] > 0
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        keys, holders, kinds = [], [], []
+        keys, holders, kinds, needs = [], [], [], []
 
-        def add(key: np.ndarray, rows: np.ndarray, kind: int, keys=keys, holders=holders, kinds=kinds, nodes=nodes) -> None:
-            keys.append(mix(key + np.uint64(kind == PART)))
-            holders.append(nodes[rows])
-            kinds.append(np.full(len(key), kind, np.int8))
+        def add(key: np.ndarray, rows: np.ndarray, kind: int, need: np.ndarray | None = None,
+                found=(keys, holders, kinds, needs), nodes=nodes) -> None:
+            need = np.ones(len(key), np.int16) if need is None else need.astype(np.int16)
+            for column, values in zip(found, (mix(key + np.uint64(kind == PART)), nodes[rows],
+                                              np.full(len(key), kind, np.int8), need), strict=True):
+                column.append(values)
 
         rows = np.flatnonzero(chosen & (sizes <= small))
         add(sums[rows] + sizes[rows].astype(np.uint64), rows, WHOLE)
@@ -127,7 +137,7 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         rows = owner[less]
         add(sums[rows] - weights[less] + (sizes[rows] - 1).astype(np.uint64), rows, SUBSET)
 
-        ends, parts = _classes(percent, int(sizes.max(initial=0) * 100 // percent) + 1)
+        ends, parts, spare = _classes(percent, int(sizes.max(initial=0) * 100 // percent) + 1)
         lowest = -(-percent * (small + 1) // 100)
         own = np.searchsorted(ends, sizes)
         above = np.searchsorted(ends, sizes * 100 // percent)
@@ -147,11 +157,13 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             held = np.diff(bounds).reshape(-1, m)
             key = _sums(mix(weights[inside][order]), bounds).reshape(-1, m)
             key = mix(key + np.arange(m, dtype=np.uint64)) + np.uint64(k)
-            on = (held > 0) | ((held == 0).sum(1) > SPARE_PARTS)[:, None]
-            add(key[on], np.repeat(rows, on.sum(1)), PART)
+            weak = (held < 2).sum(1)
+            weak[weak > spare[k]] = 0
+            on = (held > 1) | (weak == 0)[:, None]
+            add(key[on], np.repeat(rows, on.sum(1)), PART, np.repeat(1 + spare[k] - weak, on.sum(1)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(holders).view(np.int64)),
-             pa.array(np.concatenate(kinds))], ["key", "node", "kind"])
+             pa.array(np.concatenate(kinds)), pa.array(np.concatenate(needs))], ["key", "node", "kind", "need"])
 
 
 def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,18 +173,20 @@ def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(batch):
             continue
         key, node, kind = (batch.column(c).to_numpy() for c in ("key", "node", "kind"))
+        need = batch.column("need").to_numpy()
         new = np.ones(len(key), bool)
         new[1:] = key[1:] != key[:-1]
         heads = np.flatnonzero(new)
         group = np.cumsum(new) - 1
-        centre, first = node[heads].copy(), kind[heads].copy()
+        centre, first, least = node[heads], kind[heads], need[heads]
         if last is not None and last[0] == key[0]:
-            centre[0], first[0] = last[1], last[2]
-        last = key[-1], centre[-1], first[-1]
+            centre[0], first[0], least[0] = last[1:]
+        last = key[-1], centre[-1], first[-1], least[-1]
         linked = (node != centre[group]) & (first[group] != SUBSET)
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[linked]), pa.array(centre[group][linked]), pa.array(node[linked]),
-             pa.array(kind[linked] == SUBSET)], ["key", "centre", "node", "sure"])
+             pa.array(kind[linked] == SUBSET), pa.array(need[linked]), pa.array(least[group][linked])],
+            ["key", "centre", "node", "sure", "need", "centre_need"])
 
 
 def _linked(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +202,11 @@ def _linked(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.select(["centre", "node"]).filter(pa.array(100 * common >= percent * (a + b - common)))
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows`` (of a few numbers each), to be sent to every task if there are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) of every node in ``links`` (``centre``, ``node``)."""
     both = links.union(links.select("node", "centre")).toDF("node", "other").distinct().checkpoint()
@@ -216,35 +235,45 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", _row_key().alias("row_key"))
     sizes = docs.mapInArrow(_sizes, f"doc_id {doc_id}, row_key long, n_shingles long, node long").checkpoint()
-    lists = (docs.select("text").mapInArrow(partial(_keys, percent), "key long, node long, kind byte")
+    lists = (docs.select("text").mapInArrow(partial(_keys, percent), "key long, node long, kind byte, need short")
              .repartition("key").sortWithinPartitions("key", "kind", "node")
-             .mapInArrow(_centres, "key long, centre long, node long, sure boolean").checkpoint())
-    open_lists = lists.where("not sure").select("key", "centre", "node")
+             .mapInArrow(_centres, "key long, centre long, node long, sure boolean, need short, centre_need short")
+             .checkpoint())
+    open_lists = lists.where("not sure").drop("sure")
     links = lists.where("sure").select("centre", "node")
 
-    # The text of one document per node that is on a list with others.
-    wanted = open_lists.select("node").union(open_lists.select("centre")).distinct()
-    holders = sizes.groupBy("node").agg(F.min("row_key").alias("row_key")).join(wanted, "node")
-    texts = docs.join(holders.hint("shuffle_hash"), "row_key").select("node", "text").dropDuplicates(["node"]).checkpoint()
+    holders = (sizes.groupBy("node").agg(F.min("row_key").alias("row_key")).join(
+        open_lists.select("node").union(open_lists.select("centre")).distinct(), "node")).checkpoint()
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return docs.select("row_key", "text").join(_small(wanted.checkpoint()), "row_key")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        with_texts = (pairs.join(texts, "node").join(
-            texts.select(F.col("node").alias("centre"), F.col("text").alias("other_text")), "centre"))
-        return (with_texts.select("centre", "node", "text", "other_text")
+        pairs = pairs.checkpoint()
+        nodes = texts_of(pairs.join(holders, "node")).select("centre", "node", "text")
+        centres = texts_of(holders.join(pairs.select(F.col("centre").alias("node")).distinct(), "node"))
+        centres = centres.dropDuplicates(["node"]).select(F.col("node").alias("centre"), F.col("text").alias("other_text"))
+        return (nodes.join(centres, "centre").select("centre", "node", "text", "other_text")
                 .mapInArrow(partial(_linked, percent), "centre long, node long"))
 
-    closest = (open_lists.groupBy("node", "centre").count().groupBy("node")
-               .agg(F.max(F.struct("count", "centre"))["centre"].alias("centre")))
+    closest = (open_lists.groupBy("node", "centre").agg(
+        F.count("*").alias("count"), F.min(F.least("need", "centre_need")).alias("need"))
+               .where("count >= need").groupBy("node")
+               .agg(F.max(F.struct("count", "centre"))["centre"].alias("centre")).checkpoint())
     links = links.union(similar(closest.select("centre", "node"))).checkpoint()
     labels = connected(links)
 
     # Lists that still hold several components: compare their nodes across components.
-    members = (open_lists.select("key", "node").union(open_lists.select("key", "centre")).distinct()
+    members = (open_lists.select("key", "node", "need")
+               .union(open_lists.select("key", "centre", "centre_need").distinct())
                .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     mixed = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     members = members.join(mixed.select("key"), "key", "left_semi").checkpoint()
-    others = members.select("key", F.col("node").alias("centre"), F.col("component").alias("other"))
-    across = (members.join(others, "key").where("component < other").select("centre", "node").distinct()
+    others = members.select("key", F.col("node").alias("centre"), F.col("component").alias("other"),
+                            F.col("need").alias("other_need"))
+    across = (members.join(others, "key").where("component < other").groupBy("centre", "node")
+              .agg(F.count("*").alias("count"), F.min(F.least("need", "other_need")).alias("need"))
+              .where("count >= need").select("centre", "node")
               .join(closest, ["centre", "node"], "left_anti"))
     more = similar(across).checkpoint()
     labels = connected(links.union(more)) if not more.isEmpty() else labels
