@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import ensure_checkpoint_dir
+
 _BUCKET = "_range_bucket"
 
 
@@ -20,6 +22,17 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _range_buckets(df: DataFrame, partitions: int, order: list[Column]) -> DataFrame:
+    """Add the range bucket of each row.
+
+    The bounds of the ranges come from a sample that Spark draws anew for every plan, so the
+    buckets are written to the checkpoint folder: the rows and their totals must agree on them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(partitions, *order).withColumn(_BUCKET, F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
 def _exclusive_offsets(per_bucket: DataFrame, value: str) -> DataFrame:
     # One row per non-empty range bucket, so at most `partitions` rows.
     w = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -35,7 +48,7 @@ def running_total_desc(df: DataFrame, value_col: str, out_col: str = "cumulative
     """
     n = _partitions(df, partitions)
     value = F.col(value_col)
-    bucketed = df.repartitionByRange(n, value.desc()).withColumn(_BUCKET, F.spark_partition_id())
+    bucketed = _range_buckets(df, n, [value.desc()])
     per_bucket = bucketed.groupBy(_BUCKET).agg(F.sum(value_col).alias("_bucket_total"))
     offsets = _exclusive_offsets(per_bucket, "_bucket_total")
     local = Window.partitionBy(_BUCKET).orderBy(value.desc()).rangeBetween(
@@ -50,7 +63,7 @@ def dense_index(df: DataFrame, order: list[Column], out_col: str = "index",
                 partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = 0, 1, 2, ... in ``order``, which must be a total order of the rows."""
     n = _partitions(df, partitions)
-    bucketed = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id())
+    bucketed = _range_buckets(df, n, order)
     per_bucket = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     offsets = _exclusive_offsets(per_bucket, "_bucket_rows")
     local = Window.partitionBy(_BUCKET).orderBy(*order)

@@ -86,9 +86,9 @@ class RatingModel:
 
 def train_als(train: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.1,
               seed: int = 42) -> RatingModel:
-    """Explicit ALS with non-negative factors on residuals; unseen users or items are dropped."""
+    """Explicit ALS on residuals, which may be negative; unseen users or items are dropped."""
     offset = float(train.agg(F.avg("rating")).first()[0] or 0.0)
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, nonnegative=True, implicitPrefs=False,
+    als = ALS(rank=rank, maxIter=iterations, regParam=reg, nonnegative=False, implicitPrefs=False,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               seed=seed)
     return RatingModel(als.fit(train.withColumn("rating", F.col("rating") - F.lit(offset))), offset)

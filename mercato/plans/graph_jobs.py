@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mercato.operators import customers as cu
 from mercato.operators import documents as doc
@@ -14,7 +13,7 @@ from mercato.operators.model import upsert
 from mercato.plans.inputs import Tables
 from mercato.plans.sales_jobs import AS_OF
 from mercato.plans.sql_common import with_blocks
-from mercato.session import ensure_checkpoint_dir, job_dir
+from mercato.session import job_dir
 
 EDGE_KEYS = ["customer_id", "product_id", "order_id"]
 
@@ -23,27 +22,25 @@ def purchase_graph(t: Tables) -> gr.PurchaseGraph:
     return gr.build_purchase_graph(t.orders, t.items, t.customers, t.products)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+def _versions(spark: SparkSession, path: str, marker: str = "") -> list[int]:
+    """Numbers of the table's versions that hold the file ``marker``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{path}/version-*{marker}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().toString().rpartition("version-")[2].partition("/")[0]) for f in found)
 
 
 def merge_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: insert new keys, newest values win.
 
-    The merged rows are checkpointed before the table is overwritten, so the
-    write never reads the files it replaces.
+    Each merge writes a new version beside the earlier ones, and readers take the last complete
+    one, so a failed write leaves the table as it was.
     """
-    current = _read_if_present(spark, path)
-    merged = updates if current is None else upsert(current, updates, keys)
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    complete, written = _versions(spark, path, "/_SUCCESS"), _versions(spark, path)
+    merged = upsert(spark.read.parquet(f"{path}/version-{complete[-1]}"), updates, keys) if complete else updates
+    target = f"{path}/version-{written[-1] + 1 if written else 0}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def load_graph(spark: SparkSession, t: Tables, out_dir: str) -> gr.PurchaseGraph:

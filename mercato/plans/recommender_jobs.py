@@ -71,10 +71,10 @@ def run_recommender(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Train, write top-5 recommendations (at most four files), metrics and per-customer stats."""
     model, indices, train, test = train_model(t)
     recs_path = f"{out_dir}/recommendations"
-    write_parquet(rec.recommend_top_n(model, indices, TOP_N), recs_path, files=MAX_FILES)
+    write_parquet(rec.recommend_top_n(model, indices, TOP_N).repartition(MAX_FILES), recs_path)
     write_parquet(rec.evaluate(model, train, test), f"{out_dir}/recommender_metrics", files=1)
     write_parquet(rec.recommendation_stats(spark.read.parquet(recs_path)),
-                  f"{out_dir}/recommendation_stats", files=1)
+                  f"{out_dir}/recommendation_stats")
     return spark.read.parquet(recs_path)
 
 

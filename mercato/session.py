@@ -9,7 +9,6 @@ checkpoints go to the folder the cluster names in ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -51,8 +50,10 @@ def build_session(master: str | None = None, app_name: str = "mercato",
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path as its file system gives it, whatever the working directory."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -69,7 +70,7 @@ def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     The input folder is part of the path, so runs over different inputs never
     mix their tables, checkpoints or stream progress.
     """
-    tag = hashlib.sha1(os.path.abspath(_strip_scheme(data_dir)).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{tag}/{name}"
 
 

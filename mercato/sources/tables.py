@@ -47,7 +47,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     ``partition_by`` lays the table out in folders for partition pruning.
     """
     out = df.coalesce(files) if files else df
-    writer = out.write.mode(mode)
+    # Static mode replaces the whole table, partitions without new rows included.
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

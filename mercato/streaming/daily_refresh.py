@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.operators import sales
+from mercato.sources.tables import read_table
 from mercato.streaming.activity import table_stream
 
 FACT_STREAMS = ("shop_orders", "order_lines", "order_reviews", "order_payments")
@@ -40,6 +41,10 @@ def start_daily_sales_refresh(spark: SparkSession, data_dir: str,
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("order_id").distinct()
+        # A review belongs to one of its orders; a new row can move it away from another.
+        reviews = read_table(spark, data_dir, "order_reviews").select("review_id", "order_id")
+        moved = reviews.join(ids, "order_id", "left_semi").select("review_id").distinct()
+        ids = ids.union(reviews.join(moved, "review_id", "left_semi").select("order_id")).distinct()
         dates = (clean_orders().join(ids, "order_id", "left_semi")
                  .select(F.to_date("order_purchase_timestamp").alias("order_date")).distinct())
         fact = build_fact().join(dates, "order_date", "left_semi")
