@@ -2,10 +2,11 @@
 
 Documents are linked when they have the same link key (here: equal texts).  Balanced label
 propagation starts from a random shard for each document.  In each round a join tells every
-document how many of its links are in which shard, and it asks to move to the open shard with
-most of them.  A shard admits only as many linked documents as it may hold in the end, so one
-huge group fills one shard after another.  Afterwards documents without links are moved from
-overfull shards to the others until the numbers of rows differ by one at most.
+document in which open shard most of its links are, and it asks to move there.  A shard admits
+whole groups up to its quota; those that it turns away ask again in the next round.  Groups too
+large for one shard ask first and fill one shard after another.  Afterwards documents are moved
+from overfull shards to the others, unlinked ones first, until the numbers of rows differ by one
+at most.
 
 Every row gets a shard and a slot; the slots of a shard are 0, 1, 2, ... without gaps.  A null
 text counts as empty.  Repeated rows are linked documents like any other copies.  With fewer rows
@@ -21,7 +22,7 @@ from mercato.llm.numbering import number_rows
 from mercato.session import ensure_checkpoint_dir
 
 SHARDS = 8
-ROUNDS = 6
+ROUNDS = 12
 
 
 def _cases(key: Column, values: list[int | float]) -> Column:
@@ -38,31 +39,38 @@ def shard_rows(rows: DataFrame, link: str, order: list[str], shards: int = SHARD
     state = rows.withColumn("shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
     total = rows.count()
     most = -(-total // shards)
-    votes = state.groupBy(link, "shard").agg(F.count("*").alias("n"))
-    linked = votes.groupBy(link).agg(F.sum("n").alias("n")).where("n > 1").select(link, F.lit(True).alias("linked"))
-    state = state.join(linked, link, "left").fillna(False, ["linked"]).checkpoint()
+    linked = state.groupBy(link).count().where("count > 1").select(link, F.lit(True).alias("linked"))
+    state = (state.join(linked, link, "left").fillna(False, ["linked"])
+             .withColumn("settled", ~F.col("linked")).checkpoint())
     for step in range(rounds):
-        cells = state.where("linked").groupBy(link, "shard").agg(F.count("*").alias("n")).checkpoint()
         room = [most] * shards
-        for row in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            room[row.shard] -= row.n
+        for row in state.where("linked and settled").groupBy("shard").count().collect():
+            room[row["shard"]] -= row["count"]
+        open_shards = [s for s in range(shards) if room[s] > 0]
         # Ties between shards are broken by a hash, so that no shard is preferred overall.
-        rank = F.struct("n", F.xxhash64(link, "shard"), "shard")
-        best = cells.groupBy(link).agg(
-            F.max(F.when(_cases(F.col("shard"), room) > 0, rank)).alias("best"),
-            F.map_from_entries(F.collect_list(F.struct("shard", rank))).alias("ranks"))
-        asked = (state.join(best, link, "left")
-                 .withColumn("goal", F.when(F.col("best") > F.col("ranks")[F.col("shard")], F.col("best.shard")))
-                 .drop("best", "ranks"))
-        wanted = {row.goal: row.n for row in asked.where("goal is not null").groupBy("goal").agg(
-            F.count("*").alias("n")).collect()}
-        if not wanted:
+        rank = F.when(_cases(F.col("shard"), room) > 0, F.struct("n", F.xxhash64(link, "shard"), "shard"))
+        asks = (state.where("not settled").groupBy(link, "shard").agg(F.count("*").alias("n"))
+                .groupBy(link).agg(F.sum("n").alias("_size"), F.max(rank)["shard"].alias("goal")))
+        if open_shards:
+            other = F.pmod(F.xxhash64(link), F.lit(len(open_shards)))
+            asks = asks.withColumn("goal", F.coalesce("goal", _cases(other, open_shards)))
+        asks = asks.checkpoint()
+        largest = asks.agg(F.max("_size")).first()[0]
+        if largest is None or not open_shards:
             break
-        admitted = [min(1.0, room[s] / wanted[s]) if s in wanted else 0.0 for s in range(shards)]
-        draw = F.pmod(F.xxhash64(F.lit(step), *order), F.lit(1 << 30)) / float(1 << 30)
-        state = asked.withColumn("shard", F.when(
-            F.col("goal").isNotNull() & (draw < _cases(F.coalesce("goal", F.lit(0)), admitted)),
-            F.col("goal")).otherwise(F.col("shard"))).drop("goal").checkpoint()
+        # Groups that fill a good part of a shard go first, while there is room for them.
+        if largest * 4 > most:
+            asks = asks.where(F.col("_size") * 4 > most)
+        asked = {row["goal"]: row["n"] for row in asks.groupBy("goal").agg(F.sum("_size").alias("n")).collect()}
+        share = [min(1.0, max(0, room[s]) / asked[s]) if s in asked else 0.0 for s in range(shards)]
+        alone = F.col("_size") > _cases(F.coalesce("goal", F.lit(0)), room)
+        draw = F.pmod(F.when(alone, F.xxhash64(F.lit(step), *order)).otherwise(F.xxhash64(F.lit(step), link)),
+                      F.lit(1 << 30)) / float(1 << 30)
+        moves = F.col("goal").isNotNull() & ~F.col("settled") & (draw < _cases(F.coalesce("goal", F.lit(0)), share))
+        state = (state.join(asks, link, "left").withColumn("moves", F.coalesce(moves, F.lit(False)))
+                 .withColumns({"shard": F.when(F.col("moves"), F.col("goal")).otherwise(F.col("shard")),
+                               "settled": F.col("settled") | F.col("moves")})
+                 .drop("_size", "goal", "moves").checkpoint())
     return _level(state, order, shards, total)
 
 
@@ -86,7 +94,7 @@ def _level(state: DataFrame, order: list[str], shards: int, total: int) -> DataF
         if (free := quota[s] - load[s]) > 0:
             place = place.when(moved < start + free, _place(F.lit(s), moved - start + load[s]))
             start += free
-    return (numbered.withColumn("_place", place).drop("shard", "_part", "_index", "linked")
+    return (numbered.withColumn("_place", place).drop("shard", "_part", "_index", "linked", "settled")
             .withColumns({"shard": F.col("_place.shard"), "slot": F.col("_place.slot")}).drop("_place"))
 
 
