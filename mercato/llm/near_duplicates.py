@@ -12,9 +12,18 @@ of common single shingles:
   than linked sets of that size can differ in, so linked sets have a part in common.  Parts hold
   several shingles, hence a passage that many texts share doesn't fill a list by itself.
 
-Texts with equal sets are one node throughout.  Lists are not expanded into all pairs: every node
-is first compared with the node it shares most lists with, and only nodes that are then still in
-different groups, yet share lists, are compared with each other.  All comparisons are exact.
+Texts with equal sets are one node throughout.  Lists are not expanded into all pairs:
+
+1. Linked sets share more than one list, and every set knows how many at least.  Sets on fewer
+   lists leave, the others leave their longest lists but for one more than they can spare.  This
+   ends the lists of passages that many texts share.
+2. Sets that still share lists, directly or through others, are a family.  Each is compared with
+   one member, the family's pivot, and keeps its difference from the pivot's set.
+3. Two sets of which at most one is linked to the pivot can only be linked if their differences
+   overlap by about half.  Inverted lists of the differences, rarest shingles first, find these
+   pairs.  Edits are rarely shared, so copies with separate edits seldom meet.
+
+All comparisons are exact.
 
 Null texts and texts without words have an empty set, which is linked with nothing.  Texts with
 fewer than ``SHINGLE`` words have one shingle, the whole text.  Repeated rows are linked.  An empty
@@ -28,7 +37,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.words import WHITE_SPACE, hash_runs, hash_words, mix, slices, split_words
@@ -38,9 +47,10 @@ SHINGLE = 4
 PERCENT = 85
 #: Large sets are dealt to parts by size class; each class ends at this multiple of the last.
 CLASS_RATIO = 1.5
-#: Parts beyond the differences allowed: this share of them and two more.  Linked sets agree in more
-#: parts than these, so a set can skip its weak parts (one shingle or none) if they are no more.
+#: Parts beyond the differences allowed: this share of them and ``SPARE_PARTS`` more.  Linked sets
+#: agree in more parts than these.
 SPARE_SHARE = 0.1
+SPARE_PARTS = 4
 #: Up to this many chosen texts are picked from the documents without shuffling all of them.
 BROADCAST_ROWS = 500_000
 
@@ -61,7 +71,7 @@ def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.nda
     ends = np.array(ends[1:] or [ends[0] + 1], np.int64)
     # Sets of sizes a, b with similarity t differ in (1 - t) / (1 + t) * (a + b) shingles at most.
     differences = 2 * ends * (100 - percent) // (100 + percent)
-    spare = (differences * SPARE_SHARE).astype(np.int64) + 2
+    spare = (differences * SPARE_SHARE).astype(np.int64) + SPARE_PARTS
     return ends, differences + 1 + spare, spare
 
 
@@ -106,13 +116,14 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(nodes.view(np.int64), mask=sizes == 0)], ["doc_id", "row_key", "n_shingles", "node"])
 
 
+#: Kinds of lists; ``PART`` + k is the kind of size class k.
 WHOLE, SUBSET, PART = 0, 1, 2
 
 
 def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lists that each node is on: key, node and kind.
+    """The lists that each node is on: key, node, kind (``PART`` and up: one per size class) and ``need``.
 
-    ``need`` is how many lists two linked nodes share at least, if the other's need is not less.
+    A node shares at least ``need`` lists of one such kind with each larger set it is linked to.
     """
     small = small_size(percent)
     for batch in slices(batches, "text"):
@@ -126,8 +137,8 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
         def add(key: np.ndarray, rows: np.ndarray, kind: int, need: np.ndarray | None = None,
                 found=(keys, holders, kinds, needs), nodes=nodes) -> None:
-            need = np.ones(len(key), np.int16) if need is None else need.astype(np.int16)
-            for column, values in zip(found, (mix(key + np.uint64(kind == PART)), nodes[rows],
+            need = np.ones(len(key), np.int32) if need is None else need.astype(np.int32)
+            for column, values in zip(found, (mix(key + np.uint64(kind >= PART)), nodes[rows],
                                               np.full(len(key), kind, np.int8), need), strict=True):
                 column.append(values)
 
@@ -157,49 +168,34 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             held = np.diff(bounds).reshape(-1, m)
             key = _sums(mix(weights[inside][order]), bounds).reshape(-1, m)
             key = mix(key + np.arange(m, dtype=np.uint64)) + np.uint64(k)
-            weak = (held < 2).sum(1)
-            weak[weak > spare[k]] = 0
-            on = (held > 1) | (weak == 0)[:, None]
-            add(key[on], np.repeat(rows, on.sum(1)), PART, np.repeat(1 + spare[k] - weak, on.sum(1)))
+            # Empty parts say little and are left out, unless so many are empty that no other may agree.
+            empty = (held == 0).sum(1)
+            many = empty > spare[k]
+            on = (held > 0) | many[:, None]
+            add(key[on], np.repeat(rows, on.sum(1)), PART + k,
+                np.repeat(np.where(many, 1, 1 + spare[k] - empty), on.sum(1)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(holders).view(np.int64)),
              pa.array(np.concatenate(kinds)), pa.array(np.concatenate(needs))], ["key", "node", "kind", "need"])
 
 
-def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each list's nodes to its first one; rows come sorted by key, kind and node."""
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        key, node, kind = (batch.column(c).to_numpy() for c in ("key", "node", "kind"))
-        need = batch.column("need").to_numpy()
-        new = np.ones(len(key), bool)
-        new[1:] = key[1:] != key[:-1]
-        heads = np.flatnonzero(new)
-        group = np.cumsum(new) - 1
-        centre, first, least = node[heads], kind[heads], need[heads]
-        if last is not None and last[0] == key[0]:
-            centre[0], first[0], least[0] = last[1:]
-        last = key[-1], centre[-1], first[-1], least[-1]
-        linked = (node != centre[group]) & (first[group] != SUBSET)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key[linked]), pa.array(centre[group][linked]), pa.array(node[linked]),
-             pa.array(kind[linked] == SUBSET), pa.array(need[linked]), pa.array(least[group][linked])],
-            ["key", "centre", "node", "sure", "need", "centre_need"])
-
-
-def _linked(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs with both texts, those that are similar enough."""
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set sizes of ``text`` and ``pivot_text``, and the shingles that only one of them has."""
     for batch in slices(batches, "text"):
-        pairs = [_shingles(batch.column(c)) for c in ("text", "other_text")]
-        a, b = (np.bincount(owner, minlength=len(batch)) for owner, _ in pairs)
+        pairs = [_shingles(batch.column(c)) for c in ("text", "pivot_text")]
+        size, pivot_size = (np.bincount(owner, minlength=len(batch)) for owner, _ in pairs)
         owner, shingles = (np.concatenate(x) for x in zip(*pairs, strict=True))
         order = np.lexsort((shingles, owner))
         owner, shingles = owner[order], shingles[order]
         twice = (owner[1:] == owner[:-1]) & (shingles[1:] == shingles[:-1])
-        common = np.bincount(owner[1:][twice], minlength=len(batch))
-        yield batch.select(["centre", "node"]).filter(pa.array(100 * common >= percent * (a + b - common)))
+        single = np.ones(len(owner), bool)
+        single[1:] &= ~twice
+        single[:-1] &= ~twice
+        offsets = np.searchsorted(owner[single], np.arange(len(batch) + 1)).astype(np.int32)
+        only = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles[single].view(np.int64)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("family"), batch.column("node"), pa.array(size), pa.array(pivot_size), only],
+            ["family", "node", "size", "pivot_size", "only"])
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -229,55 +225,84 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _shared_lists(keys: DataFrame) -> DataFrame:
+    """Of the parts' lists, those by which linked nodes can still be found: ``key`` and ``node``.
+
+    Two linked nodes share at least ``need`` lists of a kind.  If each leaves the ``need`` - 1
+    longest of its lists, in an order that is the same for all, they still share one.
+    """
+    held = Window.partitionBy("node", "kind")
+    length = F.count("*").over(Window.partitionBy("key"))
+    enough = (keys.withColumn("_held", F.count("*").over(held)).where("_held >= need")
+              .withColumn("_length", length).where("_length > 1"))
+    return (enough.withColumn("_place", F.row_number().over(held.orderBy(F.desc("_length"), "key")))
+            .where("_place >= need").select("key", "node")
+            .withColumn("_length", length).where("_length > 1").drop("_length"))
+
+
+def _far_links(compared: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes of a family of which at least one is not linked to the pivot.
+
+    With sets X, Y and pivot P, X and Y differ exactly where their differences from P differ.  If Y
+    is not linked to P, a link between X and Y therefore needs an overlap of these differences that
+    X can tell from its own size and difference alone (``need``).
+    """
+    some = compared.where("far").select("family").distinct()
+    members = compared.where(F.size("only") > 0).join(some, "family", "left_semi")
+    less, more = 100 - percent, 100 + percent
+    own = members.select(
+        "family", "node", "far", F.explode("only").alias("shingle"),
+        (F.floor((more * F.size("only") + less * (F.col("pivot_size") - F.col("size"))) / (2 * more)) + 1).alias("need"))
+    holders = Window.partitionBy("family", "shingle")
+    node = Window.partitionBy("family", "node")
+    own = (own.withColumn("_far", F.sum(F.col("far").cast("long")).over(holders))
+           .withColumn("_all", F.count("*").over(holders)).where("_far > 0 and _all > 1").checkpoint())
+    first = (own.where(F.col("_far") > F.col("far").cast("long"))
+             .withColumn("_held", F.count("*").over(node)).where("_held >= need")
+             .withColumn("_place", F.row_number().over(node.orderBy(F.desc("_far"), "shingle")))
+             .where("_place >= need").select("family", "shingle", F.col("node").alias("other")))
+    pairs = (own.where("far").select("family", "shingle", "node").join(first, ["family", "shingle"])
+             .where("node <> other").select("node", "other").distinct())
+    sets = members.select("node", "size", "only")
+    others = members.select(F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("only").alias("other_only"))
+    apart = F.size("only") + F.size("other_only") - 2 * F.size(F.array_intersect("only", "other_only"))
+    return (pairs.join(sets, "node").join(others, "other")
+            .where(more * apart <= less * (F.col("size") + F.col("other_size")))
+            .select(F.col("other").alias("centre"), "node"))
+
+
 def _components(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``row_key``, ``n_shingles`` and ``component`` (null for empty sets) of every row."""
     ensure_checkpoint_dir(docs.sparkSession)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", _row_key().alias("row_key"))
     sizes = docs.mapInArrow(_sizes, f"doc_id {doc_id}, row_key long, n_shingles long, node long").checkpoint()
-    lists = (docs.select("text").mapInArrow(partial(_keys, percent), "key long, node long, kind byte, need short")
-             .repartition("key").sortWithinPartitions("key", "kind", "node")
-             .mapInArrow(_centres, "key long, centre long, node long, sure boolean, need short, centre_need short")
-             .checkpoint())
-    open_lists = lists.where("not sure").drop("sure")
-    links = lists.where("sure").select("centre", "node")
-
-    holders = (sizes.groupBy("node").agg(F.min("row_key").alias("row_key")).join(
-        open_lists.select("node").union(open_lists.select("centre")).distinct(), "node")).checkpoint()
-
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        return docs.select("row_key", "text").join(_small(wanted.checkpoint()), "row_key")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        nodes = texts_of(pairs.join(holders, "node")).select("centre", "node", "text")
-        centres = texts_of(holders.join(pairs.select(F.col("centre").alias("node")).distinct(), "node"))
-        centres = centres.dropDuplicates(["node"]).select(F.col("node").alias("centre"), F.col("text").alias("other_text"))
-        return (nodes.join(centres, "centre").select("centre", "node", "text", "other_text")
-                .mapInArrow(partial(_linked, percent), "centre long, node long"))
-
-    closest = (open_lists.groupBy("node", "centre").agg(
-        F.count("*").alias("count"), F.min(F.least("need", "centre_need")).alias("need"))
-               .where("count >= need").groupBy("node")
-               .agg(F.max(F.struct("count", "centre"))["centre"].alias("centre")).checkpoint())
-    links = links.union(similar(closest.select("centre", "node"))).checkpoint()
-    labels = connected(links)
-
-    # Lists that still hold several components: compare their nodes across components.
-    members = (open_lists.select("key", "node", "need")
-               .union(open_lists.select("key", "centre", "centre_need").distinct())
-               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    members = members.join(mixed.select("key"), "key", "left_semi").checkpoint()
-    others = members.select("key", F.col("node").alias("centre"), F.col("component").alias("other"),
-                            F.col("need").alias("other_need"))
-    across = (members.join(others, "key").where("component < other").groupBy("centre", "node")
-              .agg(F.count("*").alias("count"), F.min(F.least("need", "other_need")).alias("need"))
-              .where("count >= need").select("centre", "node")
-              .join(closest, ["centre", "node"], "left_anti"))
-    more = similar(across).checkpoint()
-    labels = connected(links.union(more)) if not more.isEmpty() else labels
-
+    by_key = Window.partitionBy("key")
+    lists = (docs.select("text").mapInArrow(partial(_keys, percent), "key long, node long, kind byte, need int")
+             .repartition("key").dropDuplicates(["key", "node", "kind"])
+             .withColumn("_length", F.count("*").over(by_key)).where("_length > 1").drop("_length").checkpoint())
+    # A list of small sets holds one whole set at most, and sets that have it as a subset.
+    whole = F.min(F.when(F.col("kind") == WHOLE, F.col("node"))).over(by_key)
+    links = lists.where(F.col("kind") < PART).withColumn("centre", whole).where("centre <> node").select("centre", "node")
+
+    shared = _shared_lists(lists.where(F.col("kind") >= PART)).checkpoint()
+    ties = shared.withColumn("centre", F.min("node").over(by_key)).where("centre <> node").select("centre", "node")
+    families = connected(ties).withColumnRenamed("component", "family")
+    # The member on the most and longest lists is likely to be near to most others.
+    weight = shared.withColumn("_length", F.count("*").over(by_key)).groupBy("node").agg(F.sum("_length").alias("weight"))
+    pivots = (families.join(weight, "node").groupBy("family")
+              .agg(F.max(F.struct("weight", "node"))["node"].alias("pivot")))
+    chosen = (families.join(pivots, "family").join(sizes.groupBy("node").agg(F.min("row_key").alias("row_key")), "node")
+              .select("family", "node", "row_key", (F.col("node") == F.col("pivot")).alias("is_pivot")).checkpoint())
+    texts = docs.select("row_key", "text").join(_small(chosen), "row_key").drop("row_key")
+    pivot_texts = texts.where("is_pivot").select("family", F.col("text").alias("pivot_text")).dropDuplicates(["family"])
+    compared = (texts.join(pivot_texts, "family")
+                .select("family", "node", "text", "pivot_text")
+                .mapInArrow(_differences, "family long, node long, size long, pivot_size long, only array<long>")
+                .dropDuplicates(["node"]).withColumn("far", (100 + percent) * F.size("only") > (100 - percent) * (F.col("size") + F.col("pivot_size")))
+                .checkpoint())
+    near = compared.where("not far").join(pivots, "family").where("pivot <> node").select(F.col("pivot").alias("centre"), "node")
+    labels = connected(links.union(near).union(_far_links(compared, percent)))
     return sizes.join(labels, "node", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
