@@ -66,7 +66,8 @@ def test_repeated_windows_are_removed(docs, texts):
     same(repeated_passages.remove_repeats(docs).collect(), wanted)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_groups(texts):
+    """Id, set size and group of every text, by comparing all pairs."""
     sets = []
     for _, text in texts:
         w = words_of(text, lower=True)
@@ -78,8 +79,29 @@ def test_near_duplicates_match_all_pairs(docs, texts):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((d for (d, _), h in zip(texts, group, strict=True) if h == g and d is not None), default=None)
              for g in group}
-    wanted = [(d, len(s), least[g] if s else d) for (d, _), s, g in zip(texts, sets, group, strict=True)]
-    same(near_duplicates.group_near_duplicates(docs).collect(), wanted)
+    return [(d, len(s), least[g] if s else d) for (d, _), s, g in zip(texts, sets, group, strict=True)]
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    same(near_duplicates.group_near_duplicates(docs).collect(), near_groups(texts))
+
+
+def test_copies_around_the_threshold_match_all_pairs(spark):
+    """Made-up copies of texts that are absent themselves; some copies are copied and edited again."""
+    rng, made = random.Random(11), []
+    for length in (60, 120, 200):
+        copies = [[f"w{rng.randrange(5000)}" for _ in range(length)]]
+        for _ in range(60):
+            copy = list(rng.choice(copies[:1] * 5 + copies))
+            for at in rng.sample(range(length), rng.randrange(1, length // 14)):
+                copy[at:at + rng.randrange(2)] = [f"e{rng.randrange(5000)}"]
+            copies.append(copy)
+        made += [" ".join(copy) for copy in copies[1:]]
+    texts = list(enumerate(made))
+    wanted = near_groups(texts)
+    assert 3 < len({group for *_, group in wanted}) < len(texts)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    same(found.collect(), wanted)
 
 
 def test_one_document_of_each_group_stays(spark, docs):
