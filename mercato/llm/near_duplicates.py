@@ -1,6 +1,6 @@
 """Groups of near-duplicate texts: a similarity join of shingle sets that treats sizes apart.
 
-A text's set holds its distinct runs of ``SHINGLE`` words.  Two texts are linked when the Jaccard
+A text's set holds its distinct runs of ``shingle`` words.  Two texts are linked when the Jaccard
 similarity of their sets is at least ``percent`` / 100.  The join looks for common subsets instead
 of common single shingles:
 
@@ -26,7 +26,7 @@ Texts with equal sets are one node throughout.  Lists are not expanded into all
 All comparisons are exact.
 
 Null texts and texts without words have an empty set, which is linked with nothing.  Texts with
-fewer than ``SHINGLE`` words have one shingle, the whole text.  Repeated rows are linked.  An empty
+fewer than ``shingle`` words have one shingle, the whole text.  Repeated rows are linked.  An empty
 table gives an empty result.
 """
 
@@ -45,6 +45,9 @@ from mercato.session import ensure_checkpoint_dir
 
 SHINGLE = 4
 PERCENT = 85
+#: What counts as a near copy when a corpus is thinned out.
+CORPUS_SHINGLE = 5
+CORPUS_PERCENT = 80
 #: Large sets are dealt to parts by size class; each class ends at this multiple of the last.
 CLASS_RATIO = 1.5
 #: Parts beyond the differences allowed: this share of them and ``SPARE_PARTS`` more.  Linked sets
@@ -75,13 +78,13 @@ def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return ends, differences + 1 + spare, spare
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of row and shingle hash, sorted."""
     words = split_words(column, WHITE_SPACE, lower=True)
     hashes = hash_words(words)
-    at = np.flatnonzero(words.left() >= SHINGLE)
-    rows, found = [words.owner()[at]], [hash_runs(hashes, SHINGLE)[at]]
-    for n in range(1, SHINGLE):
+    at = np.flatnonzero(words.left() >= shingle)
+    rows, found = [words.owner()[at]], [hash_runs(hashes, shingle)[at]]
+    for n in range(1, shingle):
         short = np.flatnonzero(words.counts == n)
         rows.append(short)
         found.append(mix(hash_runs(hashes, n)[words.first[short]] + np.uint64(n)))
@@ -98,18 +101,18 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])[first])
 
 
-def _nodes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _nodes(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Range of shingles per row, their weights, the sum of weights, and the node (hash of the set)."""
-    owner, shingles = _shingles(column)
+    owner, shingles = _shingles(column, shingle)
     first = np.searchsorted(owner, np.arange(len(column) + 1))
     weights = mix(shingles ^ np.uint64(0xA0761D6478BD642F))
     sums = _sums(weights, first)
     return first, weights, sums, mix(sums + np.diff(first).astype(np.uint64))
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizes(shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        first, _, _, nodes = _nodes(batch.column("text"))
+        first, _, _, nodes = _nodes(batch.column("text"), shingle)
         sizes = np.diff(first)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes),
@@ -120,14 +123,14 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 WHOLE, SUBSET, PART = 0, 1, 2
 
 
-def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(percent: int, shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lists that each node is on: key, node, kind (``PART`` and up: one per size class) and ``need``.
 
     A node shares at least ``need`` lists of one such kind with each larger set it is linked to.
     """
     small = small_size(percent)
     for batch in slices(batches, "text"):
-        first, weights, sums, nodes = _nodes(batch.column("text"))
+        first, weights, sums, nodes = _nodes(batch.column("text"), shingle)
         sizes = np.diff(first)
         _, distinct = np.unique(nodes, return_index=True)
         chosen = np.zeros(len(sizes), bool)
@@ -179,10 +182,10 @@ def _keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
              pa.array(np.concatenate(kinds)), pa.array(np.concatenate(needs))], ["key", "node", "kind", "need"])
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _differences(shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set sizes of ``text`` and ``pivot_text``, and the shingles that only one of them has."""
     for batch in slices(batches, "text"):
-        pairs = [_shingles(batch.column(c)) for c in ("text", "pivot_text")]
+        pairs = [_shingles(batch.column(c), shingle) for c in ("text", "pivot_text")]
         size, pivot_size = (np.bincount(owner, minlength=len(batch)) for owner, _ in pairs)
         owner, shingles = (np.concatenate(x) for x in zip(*pairs, strict=True))
         order = np.lexsort((shingles, owner))
@@ -271,14 +274,14 @@ def _far_links(compared: DataFrame, percent: int) -> DataFrame:
             .select(F.col("other").alias("centre"), "node"))
 
 
-def _components(docs: DataFrame, percent: int) -> DataFrame:
+def _components(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     """``doc_id``, ``row_key``, ``n_shingles`` and ``component`` (null for empty sets) of every row."""
     ensure_checkpoint_dir(docs.sparkSession)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", _row_key().alias("row_key"))
-    sizes = docs.mapInArrow(_sizes, f"doc_id {doc_id}, row_key long, n_shingles long, node long").checkpoint()
+    sizes = docs.mapInArrow(partial(_sizes, shingle), f"doc_id {doc_id}, row_key long, n_shingles long, node long").checkpoint()
     by_key = Window.partitionBy("key")
-    lists = (docs.select("text").mapInArrow(partial(_keys, percent), "key long, node long, kind byte, need int")
+    lists = (docs.select("text").mapInArrow(partial(_keys, percent, shingle), "key long, node long, kind byte, need int")
              .repartition("key").dropDuplicates(["key", "node", "kind"])
              .withColumn("_length", F.count("*").over(by_key)).where("_length > 1").drop("_length").checkpoint())
     # A list of small sets holds one whole set at most, and sets that have it as a subset.
@@ -298,7 +301,7 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     pivot_texts = texts.where("is_pivot").select("family", F.col("text").alias("pivot_text")).dropDuplicates(["family"])
     compared = (texts.join(pivot_texts, "family")
                 .select("family", "node", "text", "pivot_text")
-                .mapInArrow(_differences, "family long, node long, size long, pivot_size long, only array<long>")
+                .mapInArrow(partial(_differences, shingle), "family long, node long, size long, pivot_size long, only array<long>")
                 .dropDuplicates(["node"]).withColumn("far", (100 + percent) * F.size("only") > (100 - percent) * (F.col("size") + F.col("pivot_size")))
                 .checkpoint())
     near = compared.where("not far").join(pivots, "family").where("pivot <> node").select(F.col("pivot").alias("centre"), "node")
@@ -307,9 +310,9 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id among all texts reachable by links."""
-    rows = _components(docs, percent)
+    rows = _components(docs, percent, shingle)
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -321,7 +324,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents with an empty set are groups of their own.  Rows that agree in id and text are one
     document.
     """
-    kept = (_components(docs, PERCENT).groupBy(F.coalesce("component", "row_key"), F.col("component").isNull())
+    kept = (_components(docs, CORPUS_PERCENT, CORPUS_SHINGLE).groupBy(F.coalesce("component", "row_key"), F.col("component").isNull())
             .agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_row_key")).select("_row_key"))
     return (docs.withColumn("_row_key", _row_key()).join(kept.hint("shuffle_hash"), "_row_key", "left_semi")
             .dropDuplicates(["_row_key"]).drop("_row_key"))

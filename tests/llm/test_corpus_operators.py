@@ -66,16 +66,16 @@ def test_repeated_windows_are_removed(docs, texts):
     same(repeated_passages.remove_repeats(docs).collect(), wanted)
 
 
-def near_groups(texts):
+def near_groups(texts, percent=85, shingle=4):
     """Id, set size and group of every text, by comparing all pairs."""
     sets = []
     for _, text in texts:
         w = words_of(text, lower=True)
-        sets.append({tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i:i + shingle]) for i in range(max(1, len(w) - shingle + 1))} if w else set())
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((d for (d, _), h in zip(texts, group, strict=True) if h == g and d is not None), default=None)
              for g in group}
@@ -86,7 +86,8 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     same(near_duplicates.group_near_duplicates(docs).collect(), near_groups(texts))
 
 
-def test_copies_around_the_threshold_match_all_pairs(spark):
+@pytest.mark.parametrize("percent, shingle", [(85, 4), (80, 5)])
+def test_copies_around_the_threshold_match_all_pairs(spark, percent, shingle):
     """Made-up copies of texts that are absent themselves; some copies are copied and edited again."""
     rng, made = random.Random(11), []
     for length in (60, 120, 200):
@@ -98,12 +99,20 @@ def test_copies_around_the_threshold_match_all_pairs(spark):
             copies.append(copy)
         made += [" ".join(copy) for copy in copies[1:]]
     texts = list(enumerate(made))
-    wanted = near_groups(texts)
+    wanted = near_groups(texts, percent, shingle)
     assert 3 < len({group for *_, group in wanted}) < len(texts)
-    found = near_duplicates.group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), percent, shingle)
     same(found.collect(), wanted)
 
 
+def test_a_copy_with_a_fifth_appended_goes(spark):
+    # Made-up words; the texts share 296 of 356 runs of five words.
+    text = " ".join(f"w{i}" for i in range(300))
+    longer = " ".join([text, *(f"x{i}" for i in range(60))])
+    table = spark.createDataFrame([(1, text), (2, longer), (3, "other words")], "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(spark, table, "").collect()} == {1, 3}
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = near_duplicates.drop_near_duplicates(spark, docs, "")
     groups = near_duplicates.group_near_duplicates(kept).where("n_shingles > 0")
