@@ -6,97 +6,96 @@ before slot ceil((i + 1) / w).  Taking the open block with the earliest deadline
 deadline, because the weights add up to one; after any number of slots each source is then less
 than one block away from its target share (proportionate fair scheduling).
 
-Weights are whole parts of ``PERIOD``, so the schedule repeats after that many slots.  One period
-is laid out on Spark's driver from the weights alone; each row finds its slot by arithmetic and a
-join with that small table.  When a source runs out, its slots stay empty and the others go on,
-so every row appears exactly once.
-
-Only the ``NAMED`` largest sources have weights of their own; all others, rows without source
-included, share one.  Null or empty texts are rows like any other; repeated rows each get a
-place; an empty table gives an empty result.
+Every source has a weight of its own, and the rows without source form one more.  Weights are
+whole numbers over their sum, so release times and deadlines are exact.  The schedule is laid out
+by one task that reads a row per source and keeps only the next block of each; it writes a row
+per block, which the documents find by a join.  When a source runs out, its slots go to open
+blocks of others or stay empty, so every row appears exactly once.
+
+Null or empty texts are rows like any other; repeated rows each get a place; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.numbering import number_rows
+from mercato.session import ensure_checkpoint_dir
 
-PERIOD = 1000
 BLOCK_ROWS = 16
-NAMED = 200
 #: A source's weight follows its rows to this power: below 1, small sources are favoured.
 TEMPERATURE = 0.5
-
-
-def whole_parts(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Weights as whole parts of ``period``, at least one each, by largest remainder."""
-    if not weights:
-        return []
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} weights need a period of at least as many slots, not {period}")
-    spare, total = period - len(weights), sum(weights)
-    exact = [spare * w / total for w in weights]
-    parts = [1 + int(x) for x in exact]
-    for i in sorted(range(len(exact)), key=lambda i: int(exact[i]) - exact[i])[:period - sum(parts)]:
-        parts[i] += 1
-    return parts
-
-
-def schedule(parts: list[int]) -> list[tuple[int, int, int]]:
-    """One period: (source, block of the source, slot), earliest deadline first."""
-    period = sum(parts)
-    releases = sorted((i * period // part, -(-(i + 1) * period // part), source, i)
-                      for source, part in enumerate(parts) for i in range(part))
-    placed, open_blocks, at = [], [], 0
-    for slot in range(period):
-        while at < period and releases[at][0] <= slot:
-            heapq.heappush(open_blocks, releases[at][1:])
-            at += 1
-        _, source, i = heapq.heappop(open_blocks)
-        placed.append((source, i, slot))
-    return placed
-
-
-def target_weights(docs: DataFrame, temperature: float = TEMPERATURE) -> dict[str | None, float]:
-    """Weights of the largest sources by their rows; ``None`` stands for all other rows."""
-    largest = (docs.where(F.col("source").isNotNull()).groupBy("source").count()
-               .orderBy(F.desc("count"), "source").limit(NAMED).collect())
-    weights: dict[str | None, float] = {row["source"]: row["count"] ** temperature for row in largest}
-    rest = docs.count() - sum(row["count"] for row in largest)
-    return weights | ({None: rest**temperature} if rest else {})
-
-
-def place(docs: DataFrame, weights: Mapping[str | None, float], order: list[Column],
+#: Weights are rounded to whole parts this much smaller than the weight of a single row.
+PARTS = 1 << 24
+#: Up to this many sources or blocks go to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+BATCH_ROWS = 50_000
+
+
+def schedule(blocks: list[int], parts: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block of the source, slot) in order of slots, for sources of weight part / sum of parts."""
+    total, slot, done, opened = sum(parts), 0, [0] * len(parts), []
+    waiting = [(0, source) for source, count in enumerate(blocks) if count]
+    while waiting or opened:
+        if not opened:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source = heapq.heappop(waiting)
+            heapq.heappush(opened, (-(-(done[source] + 1) * total // parts[source]), source))
+        _, source = heapq.heappop(opened)
+        yield source, done[source], slot
+        done[source] += 1
+        slot += 1
+        if done[source] < blocks[source]:
+            heapq.heappush(waiting, (done[source] * total // parts[source], source))
+
+
+def _slots(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sources = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    placed = schedule([-(-rows // block_rows) for _, rows, _ in sources], [part for *_, part in sources])
+    while some := list(islice(placed, BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some, strict=True)],
+                                         ["_source", "block", "slot"])
+
+
+def source_weights(docs: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """``source``, its number ``_source`` (0, 1, 2, ...), ``_rows``, and its weight as whole ``_part``."""
+    counts = docs.groupBy("source").agg(F.count("*").alias("_rows")).withColumns({
+        "_part": F.round(F.pow(F.col("_rows").cast("double"), F.lit(temperature)) * PARTS).cast("long"), "_all": F.lit(0)})
+    return number_rows(counts, "_all", [F.col("source")], "_source").drop("_all")
+
+
+def place(docs: DataFrame, order: list[Column], temperature: float = TEMPERATURE,
           block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``docs`` as the struct ``row``, with ``block``, ``slot`` and ``place`` in the block.
+    """``docs`` as the struct ``row``, with ``weight``, ``block``, ``slot`` and ``place`` in the block.
 
-    Sources that ``weights`` doesn't name form one source with the weight of ``None``; without
-    such a weight they join the last source named.  ``order`` decides which rows come first.
+    ``order`` decides which rows of a source come first.
     """
-    spark = docs.sparkSession
-    names = [name for name in weights if name is not None]
-    shares = [weights[name] for name in names]
-    if None in weights or not names:
-        shares.append(weights.get(None, 1.0))
-    parts = whole_parts(shares)
-    number = F.coalesce(F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)])[docs["source"]]
-                        if names else F.lit(None), F.lit(len(parts) - 1))
-    slots = spark.createDataFrame(schedule(parts), "_source int, _turn int, _slot int")
-    size = F.create_map(*[F.lit(x) for i, part in enumerate(parts) for x in (i, part)])[F.col("_source")]
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), number.cast("int").alias("_source"),
+    ensure_checkpoint_dir(docs.sparkSession)
+    sources = source_weights(docs, temperature).checkpoint()
+    count, total, blocks = sources.agg(
+        F.count("*"), F.sum("_part"), F.sum(F.ceil(F.col("_rows") / block_rows))).first()
+    slots = (sources.select("_source", "_rows", "_part").coalesce(1)
+             .mapInArrow(partial(_slots, block_rows), "_source long, block long, slot long"))
+    weights = sources.select(F.col("source").alias("_name"), "_source", (F.col("_part") / F.lit(total)).alias("weight"))
+    if count <= BROADCAST_ROWS:
+        weights = F.broadcast(weights)
+    if (blocks or 0) <= BROADCAST_ROWS:
+        slots = F.broadcast(slots)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        *[c.alias(f"_order{i}") for i, c in enumerate(order)])
+    rows = rows.join(weights, F.col("row.source").eqNullSafe(F.col("_name"))).drop("_name")
     numbered = number_rows(rows, "_source", [F.col(f"_order{i}") for i in range(len(order))], "_index")
-    return (numbered.withColumn("block", F.floor(F.col("_index") / block_rows))
-            .withColumn("_turn", (F.col("block") % size).cast("int"))
-            .join(F.broadcast(slots), ["_source", "_turn"])
-            .select("row", "block", (F.floor(F.col("block") / size) * sum(parts) + F.col("_slot")).alias("slot"),
-                    (F.col("_index") % block_rows).cast("int").alias("place"),
-                    (size / sum(parts)).alias("weight")))
+    return (numbered.withColumn("block", F.floor(F.col("_index") / block_rows)).join(slots, ["_source", "block"])
+            .select("row", "block", "slot", (F.col("_index") % block_rows).cast("int").alias("place"), "weight"))
 
 
 def _order() -> list[Column]:
@@ -106,11 +105,9 @@ def _order() -> list[Column]:
 def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document stands in the mix: its source's weight, block, slot and place."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source")
-    return place(docs, target_weights(docs), _order()).select(
-        "row.doc_id", "row.source", "weight", "block", "slot", "place")
+    return place(docs, _order()).select("row.doc_id", "row.source", "weight", "block", "slot", "place")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` in mixed order: sorted by slot over all partitions and inside each."""
-    placed = place(docs, target_weights(docs), _order())
-    return placed.orderBy("slot", "place").select("row.*")
+    return place(docs, _order()).orderBy("slot", "place").select("row.*")

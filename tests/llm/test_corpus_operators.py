@@ -162,11 +162,23 @@ def test_nearest_vectors_match_a_full_scan(spark, monkeypatch):
     same(nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0")).collect(), wanted)
 
 
-def test_mixing_keeps_every_prefix_near_its_weights(spark):
-    placed = mixing.schedule(parts := mixing.whole_parts([5.0, 3.0, 1.0, 0.2], 100))
-    for n in range(1, 101):
-        for source, part in enumerate(parts):
-            assert abs(sum(1 for s, _, slot in placed if s == source and slot < n) - part * n / 100) < 1
+@pytest.mark.parametrize("sizes", [[5000, 3000, 1000, 20], [9000, *range(900, 919)], [40_000, *[30] * 250]])
+def test_mixing_keeps_every_prefix_near_its_targets(spark, sizes):
+    table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, n int")
+    docs = table.select(F.explode(F.sequence(F.lit(1), "n")).alias("doc_id"), "source")
+    placed = mixing.place(docs, [F.col("doc_id")]).select("row.source", "weight", "block", "slot", "place").collect()
+    assert len(placed) == sum(sizes)
+    total = sum(n**0.5 for n in sizes)
+    slots = {}
+    for r in placed:
+        target = sizes[int(r.source[1:])] ** 0.5 / total
+        assert r.weight == pytest.approx(target, rel=1e-6)
+        # Before and after its slot, the source is less than one block away from its target.
+        assert abs(r.block - target * r.slot) < 1 + 1e-6 and abs(r.block + 1 - target * (r.slot + 1)) < 1 + 1e-6
+        assert slots.setdefault(r.slot, (r.source, r.block)) == (r.source, r.block)
+
+
+def test_mixing_keeps_all_rows(spark):
     rows = spark.createDataFrame([(i % 90, None if i % 7 == 0 else f"s{i % 3}") for i in range(900)], "doc_id long, source string")
     mixed = mixing.mix_documents(spark, rows, "")
     assert mixed.exceptAll(rows).isEmpty() and mixed.count() == 900
