@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm.decontamination import remove_benchmark_passages
-from mercato.llm.mixing import mix_documents
+from mercato.llm.mixing import position_documents
 from mercato.llm.near_duplicates import drop_near_duplicates
-from mercato.llm.sharding import shard_documents
+from mercato.llm.sharding import shard_positioned_documents
 from mercato.llm.toxicity import remove_toxic_documents
 from mercato.session import job_dir
 
@@ -19,8 +19,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
     ("toxicity", remove_toxic_documents),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark_passages", remove_benchmark_passages),
-    ("mixing", mix_documents),
-    ("sharding", shard_documents),
+    ("mixing", position_documents),
+    ("sharding", shard_positioned_documents),
 ]
 
 

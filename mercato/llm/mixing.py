@@ -108,6 +108,12 @@ def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return place(docs, _order()).select("row.doc_id", "row.source", "weight", "block", "slot", "place")
 
 
+def position_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` in mixed order, with their ``position`` in it: unique and rising, with gaps."""
+    position = (F.col("slot") * BLOCK_ROWS + F.col("place")).alias("position")
+    return place(docs, _order()).select("row.*", position).orderBy("position")
+
+
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` in mixed order: sorted by slot over all partitions and inside each."""
-    return place(docs, _order()).orderBy("slot", "place").select("row.*")
+    return position_documents(spark, docs, data_dir).drop("position")

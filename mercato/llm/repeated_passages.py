@@ -33,6 +33,8 @@ from mercato.llm.words import WHITE_SPACE, Words, hash_runs, hash_words, slices,
 
 WINDOW = 35
 SEED = 8
+#: Texts that share a window also share a run of this many words that stands for it.
+PASSAGE = 20
 #: Stretches that a task turns into subtrees at once, but for a larger group.
 CHUNK = 50_000
 
@@ -69,7 +71,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(words: Words, window: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First suffix, number of suffixes, seed position and seed hash of each stretch.
 
     A stretch is a longest run of suffixes of one text that share their seed.
@@ -78,18 +80,18 @@ def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     none = np.zeros(0, np.int64)
     if not len(suffixes):
         return none, none, none, none
-    seeds = hash_runs(hash_words(words), SEED)
-    at = _least(seeds, window - SEED + 1)[suffixes]
+    seeds = hash_runs(hash_words(words), seed)
+    at = _least(seeds, window - seed + 1)[suffixes]
     new = np.ones(len(at), bool)
     new[1:] = (at[1:] != at[:-1]) | (suffixes[1:] != suffixes[:-1] + 1)
     heads = np.flatnonzero(new)
     return suffixes[heads], np.diff(np.append(heads, len(at))), at[heads], seeds[at[heads]].view(np.int64)
 
 
-def _seeds(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(window: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"), WHITE_SPACE)
-        _, _, at, seeds = _stretches(words, window)
+        _, _, at, seeds = _stretches(words, window, seed)
         owner = np.searchsorted(words.first, at, "right") - 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(seeds), batch.column("row_key").take(pa.array(owner)),
@@ -180,7 +182,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if not SEED <= window <= SEED + 62:
         raise ValueError(f"window must be {SEED} to {SEED + 62} words")
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    seeds = docs.mapInArrow(partial(_seeds, window), "seed long, row_key long, at int")
+    seeds = docs.mapInArrow(partial(_seeds, window, SEED), "seed long, row_key long, at int")
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     marks = (seeds.join(repeated, "seed", "left_semi").groupBy("row_key")
              .agg(F.collect_set("at").alias("marks")))
@@ -200,6 +202,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             .mapInArrow(partial(_keep_rest, window), f"doc_id {doc_id}, text string, n_words long, n_removed long"))
 
 
+def shared_passages(docs: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
+    """``key`` and ``link`` of every document and passage that it shares with another one.
+
+    Documents with a window in common have a link in common.  ``key`` is a whole number.
+    """
+    found = (docs.select("text", F.col(key).cast("long").alias("row_key"))
+             .mapInArrow(partial(_seeds, window, PASSAGE), "seed long, row_key long, at int")
+             .select(F.col("row_key").alias(key), F.col("seed").alias("link")).distinct())
+    return found.join(found.groupBy("link").count().where("count > 1").select("link"), "link", "left_semi")
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document are removed, and the digest of the words that stay."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

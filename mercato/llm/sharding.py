@@ -1,7 +1,8 @@
 """Dealing documents to shards of equal size that keep linked documents together.
 
-Documents are linked when they have the same link key (here: equal texts).  Balanced label
-propagation starts from a random shard for each document.  In each round a join tells every
+Documents are linked when they have the same link key: equal texts, or for a corpus without
+copies the group that :func:`linked_groups` finds among documents that share passages.  Balanced
+label propagation starts from a random shard for each document.  In each round a join tells every
 document in which open shard most of its links are, and it asks to move there.  A shard admits
 whole groups up to its quota; those that it turns away ask again in the next round.  Groups too
 large for one shard ask first and fill one shard after another.  Afterwards documents are moved
@@ -18,17 +19,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.numbering import number_rows
+from mercato.llm.numbering import BUCKETS, number_rows
+from mercato.llm.repeated_passages import shared_passages
 from mercato.session import ensure_checkpoint_dir
 
 SHARDS = 8
 ROUNDS = 12
+#: Rounds in which documents and their links agree on groups.
+GROUP_ROUNDS = 6
+#: Up to this many slim rows go to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _cases(key: Column, values: list[int | float]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), key.cast("int") + 1)
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def linked_groups(links: DataFrame, key: str, rounds: int = GROUP_ROUNDS) -> DataFrame:
+    """``key`` and ``group`` of every document in ``links``, a table of ``key`` and ``link``.
+
+    Label propagation between documents and links: each link takes the label that most of its
+    documents have, and each document the label with most weight among its links.  A link weighs
+    less the more documents it has, so a passage that many share does not outweigh a rare one.
+    No pair of documents is ever formed.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(key, "link").distinct().checkpoint()
+    labels = links.select(key).distinct().withColumn("group", F.col(key)).checkpoint()
+    for _ in range(rounds):
+        leading = (links.join(labels, key).groupBy("link", "group").agg(F.count("*").alias("n"))
+                   .groupBy("link").agg(F.max(F.struct("n", -F.col("group")))["col2"].alias("label"), F.sum("n").alias("n"))
+                   .select("link", (-F.col("label")).alias("group"), F.floor(F.lit(1 << 30) / F.col("n")).alias("weight"))
+                   .checkpoint())
+        following = (links.join(_small(leading), "link").groupBy(key, "group").agg(F.sum("weight").alias("weight"))
+                     .groupBy(key).agg(F.max(F.struct("weight", -F.col("group")))["col2"].alias("label"))
+                     .select(key, (-F.col("label")).alias("new")))
+        moved = labels.join(following, key).checkpoint()
+        labels = moved.select(key, F.col("new").alias("group"))
+        if moved.where(F.col("group") != F.col("new")).isEmpty():
+            break
+    return labels
+
+
 def shard_rows(rows: DataFrame, link: str, order: list[str], shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to slim ``rows``.
 
@@ -117,6 +153,26 @@ def shard_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def deal_documents(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot`` in place of their ``position``, sorted by both.
+
+    ``position`` is a unique whole number from 0; the slots of each shard follow it.  ``links``
+    holds the ``position`` of documents and a ``link`` that linked ones share.
+    """
+    rows = (docs.select("position").join(linked_groups(links, "position"), "position", "left")
+            .select("position", F.coalesce("group", "position").alias("link")).checkpoint())
+    dealt = shard_rows(rows, "link", ["position"], shards).select("position", "shard")
+    last = rows.agg(F.max("position")).first()[0] or 0
+    slots = number_rows(dealt, "shard", [F.col("position")], "slot",
+                        F.floor(F.col("position") / (last // BUCKETS + 1))).checkpoint()
+    return docs.join(_small(slots), "position").drop("position").orderBy("shard", "slot")
+
+
+def shard_positioned_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents in their shards, in mixed order; those that share passages stay together."""
+    return deal_documents(docs, shared_passages(docs, "position"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document in ``documents``."""
     return shard_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)

@@ -201,6 +201,26 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, texts):
             assert sum(len(g) > 1 for g in groups.values()) <= 0.1 * len(groups)
 
 
+def test_shards_hold_texts_in_mixed_order_and_keep_shared_passages_together(spark):
+    # Made-up documents: each four share a passage, all of them a common one.
+    words = lambda name, n: " ".join(f"{name}.{i}" for i in range(n))
+    made = [(i, f"s{i % 3}", " ".join([words(f"own{i}", 30), words(f"group{i % 400}", 45), words("all", 40)])) for i in range(1600)]
+    table = spark.createDataFrame(made, "doc_id long, source string, text string")
+    mixed = mixing.position_documents(spark, table, "").localCheckpoint()
+    found = sharding.shard_positioned_documents(spark, mixed, "")
+    assert found.columns == ["doc_id", "source", "text", "shard", "slot"]
+    rows, position = found.collect(), {r.doc_id: r.position for r in mixed.collect()}
+    assert sorted((r.doc_id, r.source, r.text) for r in rows) == made
+    groups = {}
+    for shard in range(8):
+        held = sorted((r.slot, position[r.doc_id]) for r in rows if r.shard == shard)
+        assert [slot for slot, _ in held] == list(range(200)) and held == sorted(held, key=lambda x: x[1])
+    for r in rows:
+        groups.setdefault(r.doc_id % 400, set()).add(r.shard)
+    assert sum(len(g) > 1 for g in groups.values()) <= 0.1 * len(groups)
+    assert sharding.shard_positioned_documents(spark, mixed.limit(0), "").isEmpty()
+
+
 def test_secrets_have_their_positions(spark):
     # All credentials here are made up for the test.
     rng = random.Random(1)
