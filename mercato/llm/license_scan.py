@@ -1,7 +1,7 @@
 """Recognising licences by the digest of their canonical text.
 
-A text is brought to canonical form: lower case, copyright lines removed, everything but ASCII
-letters and digits dropped, and equivalent spellings made one.  Its digest is then
+A text is brought to canonical form: lower case, copyright lines removed, everything but
+letters and digits (of any script) dropped, and equivalent spellings made one.  Its digest is then
 joined with the digests of known licences and notices.  Both the entire text of a document and
 each of its lines are looked up, so a document that is a licence and a notice inside other text
 are both found.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.license_texts import EQUIVALENT_WORDS, LICENSES
 
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|\d)|\(c\)\s*(copyright\b|\d)|©).*$"
+COPYRIGHT_LINE = r"(?imU)^\W*(copyright\s*(\(c\)|©|\d)|\(c\)\s*(copyright\b|\d)|©).*$"
 
 
 #: Up to this many known texts go to every task; more are joined by a shuffle.
@@ -32,7 +32,7 @@ def canonical(text: Column) -> Column:
     for mark in ("opyright", "OPYRIGHT", "(c)", "(C)", "©"):
         marked = marked | text.contains(mark)
     text = F.when(marked, F.regexp_replace(text, COPYRIGHT_LINE, "")).otherwise(text)
-    text = F.lower(F.regexp_replace(text, r"[^A-Za-z0-9\n]+", ""))
+    text = F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\n]+", ""))
     for other, usual in EQUIVALENT_WORDS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     return text

@@ -245,6 +245,14 @@ def test_licenses_are_known_in_other_spellings(spark):
     assert license_scan.find_licenses(docs, known.limit(0)).where("license_id is not null").isEmpty()
 
 
+def test_other_scripts_are_part_of_a_text(spark):
+    notice = "Licensed under CC BY 4.0."
+    rows = [(i, f"{text}\n{notice}") for i, text in enumerate(["Это длинный текст.", "这是一篇很长的文章。", "هذا نص طويل", "यह एक लंबा लेख है"])]
+    rows.append((9, f"Это текст (c) 2020\n{notice}"))
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.known_licenses(spark))
+    same(found.collect(), [(i, line, "CC-BY-4.0" if line else None) for i, _ in rows for line in (0, 2)])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: toxic ones hold an invented insult, poor ones are full of marks."""
