@@ -245,6 +245,24 @@ def test_licenses_are_known_in_other_spellings(spark):
     assert license_scan.find_licenses(docs, known.limit(0)).where("license_id is not null").isEmpty()
 
 
+def test_usual_license_files_and_notices_are_known(spark):
+    texts = dict(license_texts.full_texts()[::-1])
+    isc, bsd = (next(text for name, text in license_texts.LICENSES if name == wanted) for wanted in ("ISC", "BSD-3-Clause"))
+    holder = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n"
+    rows = [(name, text) for name, text in texts.items()] + [
+        ("ISC", f"ISC License\n\n{holder}{isc}"), ("BSD-3-Clause", f"BSD 3-Clause License\n\n{holder}{bsd}"),
+        ("BSD-3-Clause", holder + bsd.replace("the copyright holder nor", "Person Ltd. nor").replace("1. ", "* ").replace(
+            "2. ", "* ").replace("3. ", "* ")),
+        ("Apache-2.0", "This project is licensed under the Apache License 2.0."),
+        ("GPL-2.0-or-later", "Distributed under the terms of the GNU General Public License, version 2 or later"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"), (None, "This isn't under the MIT License\n" + holder + isc)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_licenses(spark)).where("line = 0").collect()
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    same([(r.doc_id, r.license_id) for r in found], [(i, name) for i, (name, _) in enumerate(rows)])
+
+
 def test_other_scripts_are_part_of_a_text(spark):
     notice = "Licensed under CC BY 4.0."
     rows = [(i, f"{text}\n{notice}") for i, text in enumerate(["Это длинный текст.", "这是一篇很长的文章。", "هذا نص طويل", "यह एक लंबा लेख है"])]
