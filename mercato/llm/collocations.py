@@ -4,12 +4,12 @@ Counting every phrase alone would need a row per phrase and place.  A suffix tre
 off ``longest`` words below its root, holds all counts at once: the occurrences of a phrase are the
 leaves below its node.  The tree is built in independent parts:
 
-1. Prefixes of one and two words are counted.  A phrase is at most as frequent as each word and pair
-   in it, so suffixes end before the first rare word or pair.
-2. The suffixes are split by their shortest prefix with at most ``GROUP`` occurrences, so that the
-   leaves of a subtree fit in memory.  Prefixes with a common hash remainder share a task.
-3. Each task reads its suffixes in order, equal ones merged, and takes the leaf totals of every node.
-   Nodes above a split get a part of their total from each side, and Spark adds these up.
+1. Words are counted by a hash of constant range.  A phrase is at most as frequent as each word in
+   it, so suffixes end before the first rare word.
+2. The suffixes are split by a prefix of variable length, which ends with the first word that has at
+   most ``GROUP`` occurrences; so the leaves of a subtree fit in memory.  Prefixes are dealt to groups.
+3. Each group's task reads its suffixes in order, equal ones merged, and takes the leaf totals of every
+   node.  Nodes above a split get a part of their total from each side, and Spark adds these up.
 
 The score of a phrase compares its count with those of its two parts, at the cut where it is least.
 Arithmetic is exact for counts of any size.
@@ -23,14 +23,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.words import WHITE_SPACE, Words, hash_runs, hash_words, mix, slices, split_words
+from mercato.llm.words import WHITE_SPACE, hash_runs, hash_words, mix, slices, split_words
 from mercato.session import ensure_checkpoint_dir
 
 LEAST = 30
@@ -41,9 +43,10 @@ SCALE = 2_000_000
 COVERED = 80
 #: Occurrences below one prefix that a task takes at once.
 GROUP = 1_000_000
-#: Frequent prefixes that tasks keep in memory.  Beyond it, suffixes are neither cut nor grouped by
-#: prefix before they are shuffled, which costs more and gives the same counts.
-KNOWN = 4_000_000
+GROUPS = 4096
+#: Bits of the hash by which words are counted.  Words that share a hash only look more frequent than they
+#: are, so that suffixes end later than they could; counts of phrases stay exact.
+HASH_BITS = 26
 
 UNKNOWN = "und"
 SEPARATORS = WHITE_SPACE.copy()
@@ -55,128 +58,114 @@ _BLANK[ord(" ")] = True
 
 
 @dataclass
-class Suffixes:
-    """The suffixes that start at each word: ``depth`` words up to the end of their piece or ``longest``."""
-
-    words: Words
-    owner: np.ndarray
-    runs: list[np.ndarray]
-    depth: np.ndarray
-
-    def keys(self, size: int, places: np.ndarray) -> np.ndarray:
-        """A hash of the language and the first ``size`` words."""
-        return self.runs[size - 1][places]
-
-
-def _suffixes(batch: pa.RecordBatch, longest: int) -> Suffixes:
-    words = split_words(batch.column("text"), SEPARATORS, lower=True)
-    owner, n = words.owner(), len(words.starts)
-    piece = np.cumsum(BREAKS[words.data])[words.starts] if n else np.zeros(0, np.int64)
-    together = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1])
-    depth, joined = np.ones(n, np.int8), np.ones(n, bool)
-    for i in range(1, longest):
-        joined = joined[:-1] & together[i - 1:] if len(joined) else joined
-        depth[:len(joined)] += joined
-    hashes = hash_words(words)
-    lang = batch.column("lang_key").to_numpy().view(np.uint64)[owner]
-    runs = []
-    for size in range(1, longest + 1):
-        run = hash_runs(hashes, size)
-        # The size keeps apart "x x x" and "x x x x", whose halves are alike.
-        runs.append(mix(run + lang[:len(run)] + np.uint64(size)))
-    return Suffixes(words, owner, runs, depth)
-
-
-def _prefixes(docs: DataFrame, least: int) -> DataFrame:
-    """Frequent prefixes of one and two words as ``key`` and ``n``; a null key counts a language's words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            s = _suffixes(batch, 2)
-            keys, counts = np.unique(np.concatenate(
-                [s.keys(1, np.arange(len(s.depth))), s.keys(2, np.flatnonzero(s.depth > 1))]), return_counts=True)
-            none = len(batch)
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.nulls(len(keys), pa.string()), batch.column("lang").cast(pa.string())]),
-                 pa.concat_arrays([pa.array(keys.view(np.int64)), pa.nulls(none, pa.int64())]),
-                 pa.array(np.append(counts, s.words.counts))], ["lang", "key", "n"])
-
-    return (docs.mapInArrow(run, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-            .where(F.col("key").isNull() | (F.col("n") >= least)))
-
-
-def _leaves(docs: DataFrame, known: tuple[np.ndarray, np.ndarray] | None, longest: int) -> DataFrame:
-    """Distinct suffixes of each batch, their words followed by blanks, with the hash of their prefix."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-
-        def frequent(keys: np.ndarray) -> np.ndarray:
-            """Occurrences of prefixes, 0 for rare ones."""
-            at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
-            return np.where(known[0][at] == keys, known[1][at], 0)
-
-        for batch in slices(batches, "text"):
-            s = _suffixes(batch, longest)
-            places, depth = np.arange(len(s.depth)), s.depth
-            if known is not None:
-                single, pair = frequent(s.runs[0]), np.zeros(len(depth), np.int64)
-                pair[:len(s.runs[1])] = np.where(depth[:len(s.runs[1])] > 1, frequent(s.runs[1]), 0)
-                joined, depth = single > 0, (single > 0).astype(np.int8)
-                for i in range(1, longest):
-                    joined = joined[:len(depth) - i] & (pair[i - 1:len(depth) - 1] > 0)
-                    depth[:len(joined)] += joined
-                places = np.flatnonzero(depth)
-            keys = np.zeros(len(places), np.uint64)
-            for size in range(1, longest + 1):
-                of = depth[places] == size
-                keys[of] = s.keys(size, places[of])
-            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            group, places = keys[first], places[first]
-            sizes = depth[places].astype(np.int64)
-            if known is not None:
-                pairs = (sizes > 1) & (pair[places] <= GROUP)
-                group[pairs] = s.keys(2, places[pairs])
-                small = single[places] <= GROUP
-                group[small] = s.keys(1, places[small])
-            ends = np.cumsum(sizes)
-            at = np.arange(sizes.sum()) + np.repeat(places - ends + sizes, sizes)
-            lengths = s.words.ends - s.words.starts
-            all_words = pa.StringArray.from_buffers(
-                len(lengths), pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int32)),
-                pa.py_buffer(s.words.data[~SEPARATORS[s.words.data]]))
-            texts = pa.ListArray.from_arrays(
-                pa.array(np.append(0, ends).astype(np.int32)), all_words.take(pa.array(at)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(s.owner[places])), pa.array(group.view(np.int64)),
-                 pc.binary_join_element_wise(pc.binary_join(texts, " "), "", " "), pa.array(counts)],
-                ["lang", "prefix", "suffix", "n"])
-
-    return docs.mapInArrow(run, "lang string, prefix long, suffix string, n long")
-
-
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leaf totals of the nodes of subtrees whose suffixes come in order."""
+class WordClasses:
+    """One bit per hash of a word: has it the least number of occurrences, and has it more than ``GROUP``?"""
+
+    frequent: np.ndarray
+    hot: np.ndarray
+
+    @staticmethod
+    def of(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - HASH_BITS)
+        return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences by hash, and with a null hash by language."""
+    for batch in slices(batches, "text"):
+        words = split_words(batch.column("text"), SEPARATORS, lower=True)
+        places, counts = np.unique(hash_words(words) >> np.uint64(64 - HASH_BITS), return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.nulls(len(places), pa.string()), batch.column("lang").cast(pa.string())]),
+             pa.concat_arrays([pa.array(places.astype(np.int32)), pa.nulls(len(batch), pa.int32())]),
+             pa.array(np.append(counts, words.counts))], ["lang", "place", "n"])
+
+
+def _classes(counts: DataFrame, least: int) -> WordClasses:
+    """At most ``2 ** (HASH_BITS - 6)`` rows reach Spark's driver."""
+    bit = F.expr("shiftleft(1L, place & 63)")
+    rows = (counts.where("place is not null").groupBy(F.expr("shiftright(place, 6)").alias("at"))
+            .agg(F.bit_or(F.when(F.col("n") >= least, bit).otherwise(0)).alias("frequent"),
+                 F.bit_or(F.when(F.col("n") > GROUP, bit).otherwise(0)).alias("hot")).toPandas())
+    found = WordClasses(*np.zeros((2, 1 << HASH_BITS - 6), np.uint64))
+    found.frequent[rows["at"]] = rows["frequent"].to_numpy(np.int64).view(np.uint64)
+    found.hot[rows["at"]] = rows["hot"].to_numpy(np.int64).view(np.uint64)
+    return found
+
+
+def _leaves(shared: Broadcast[WordClasses], longest: int, groups: int,
+            batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct suffixes of each batch, each word followed by a blank, with the group of their prefix."""
+    for batch in slices(batches, "text"):
+        words = split_words(batch.column("text"), SEPARATORS, lower=True)
+        hashes, owner = hash_words(words), words.owner()
+        frequent, hot = (shared.value.of(bits, hashes) for bits in (shared.value.frequent, shared.value.hot))
+        piece = np.cumsum(BREAKS[words.data])[words.starts] if len(hashes) else np.zeros(0, np.int64)
+        goes_on = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1]) & frequent[1:]
+        lang = batch.column("lang_key").to_numpy().view(np.uint64)[owner]
+        depth, joined = frequent.astype(np.int8), frequent
+        keys, prefix, above = hashes, hashes, np.ones(len(hashes), bool)
+        for size in range(1, longest + 1):
+            run = hash_runs(hashes, size)
+            # The size keeps apart "x x x" and "x x x x", whose halves are alike.
+            run = mix(run + lang[:len(run)] + np.uint64(size))
+            if size > 1:
+                joined = joined[:len(run)] & goes_on[size - 2:]
+                depth[:len(run)] += joined
+            reached = np.zeros(len(hashes), bool)
+            reached[:len(run)] = joined
+            run = np.append(run, hashes[len(run):])
+            keys = np.where(reached, run, keys)
+            # The prefix grows as long as all of its words are hot.
+            prefix = np.where(reached & above, run, prefix)
+            above[:max(0, len(above) - size + 1)] &= hot[size - 1:]
+        places = np.flatnonzero(depth)
+        _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
+        places = places[first]
+        sizes = depth[places].astype(np.int64)
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(places - ends + sizes, sizes)
+        all_words = pa.StringArray.from_buffers(
+            len(hashes), pa.py_buffer(np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int32)),
+            pa.py_buffer(words.data[~SEPARATORS[words.data]]))
+        texts = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), all_words.take(pa.array(at)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang").take(pa.array(owner[places])),
+             pa.array((prefix[places] % np.uint64(groups)).astype(np.int32)),
+             pc.binary_join_element_wise(pc.binary_join(texts, " "), "", " "), pa.array(counts)],
+            ["lang", "subtrees", "suffix", "n"])
+
+
+def _nodes(shared: Broadcast[WordClasses], least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaf totals of the nodes of subtrees whose suffixes come in order.
+
+    Rare nodes are left out, unless their leaves may go on in another batch or group.
+    """
     for batch in slices(batches, "suffix"):
         words = split_words(batch.column("suffix"), _BLANK)
         if not len(words.starts):
             continue
         hashes, counts, depth = hash_words(words), batch.column("n").to_numpy(), words.counts
+        hot = shared.value.of(shared.value.hot, hashes)
         lang = pc.dictionary_encode(batch.column("lang")).indices.to_numpy()
+        split = np.ones(len(depth), bool)
         for size in range(1, int(depth.max()) + 1):
             rows = np.flatnonzero(depth >= size)
+            split[rows] &= hot[words.first[rows] + size - 1]
             path = hash_runs(hashes, size)[words.first[rows]]
             new = np.ones(len(rows), bool)
             new[1:] = (path[1:] != path[:-1]) | (lang[rows][1:] != lang[rows][:-1])
             heads = np.flatnonzero(new)
-            at = rows[heads]
+            totals = np.add.reduceat(counts[rows], heads)
+            kept = (totals >= least) | split[rows[heads]]
+            kept[[0, -1]] = True
+            at, totals = rows[heads[kept]], totals[kept]
             stop = words.ends[words.first[at] + size - 1] - words.texts[at]
             text = batch.column("suffix").take(pa.array(at)).to_pylist()
             phrases = [t.encode()[:end].decode() for t, end in zip(text, stop.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang").take(pa.array(at)), pa.array(phrases, pa.string()),
-                 pa.array(np.full(len(at), size, np.int32)), pa.array(np.add.reduceat(counts[rows], heads))],
-                ["lang", "phrase", "size", "n"])
+                 pa.array(np.full(len(at), size, np.int32)), pa.array(totals)], ["lang", "phrase", "size", "n"])
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -188,18 +177,17 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     ensure_checkpoint_dir(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     docs = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
-    prefixes = _prefixes(docs, least).checkpoint()
-    frequent = prefixes.where("key is not null").select("key", "n")
-    known = None
-    if frequent.count() <= KNOWN:
-        table = frequent.toPandas()
-        keys = np.append(table["key"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
-        order = np.argsort(keys)
-        known = keys[order], np.append(table["n"].to_numpy(np.int64), 0)[order]
-    nodes = (_leaves(docs, known, longest).repartition("prefix").sortWithinPartitions("lang", "suffix")
-             .select("lang", "suffix", "n").mapInArrow(_nodes, "lang string, phrase string, size int, n long"))
+    counts = (docs.select("text", "lang").mapInArrow(_count_words, "lang string, place int, n long")
+              .groupBy("lang", "place").agg(F.sum("n").alias("n")).where(F.col("place").isNull() | (F.col("n") >= least))
+              .checkpoint())
+    totals = counts.where("place is null").select("lang", "n")
+    groups = GROUPS + (totals.agg(F.sum("n")).first()[0] or 0) // GROUP
+    shared = docs.sparkSession.sparkContext.broadcast(_classes(counts, least))
+    nodes = (docs.mapInArrow(partial(_leaves, shared, longest, groups), "lang string, subtrees int, suffix string, n long")
+             .repartition("subtrees").sortWithinPartitions("lang", "suffix").select("lang", "suffix", "n")
+             .mapInArrow(partial(_nodes, shared, least), "lang string, phrase string, size int, n long"))
     phrases = nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return phrases, prefixes.where("key is null").select("lang", "n")
+    return phrases, totals
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, covered: int = COVERED,

@@ -66,10 +66,9 @@ def best_phrases(texts, least, most):
     return best
 
 
-@pytest.mark.parametrize("group, known", [(1_000_000, 1_000_000), (20, 1_000_000), (20, -1)])
-def test_phrases_equal_direct_counts(docs, texts, monkeypatch, group, known):
-    monkeypatch.setattr(collocations, "GROUP", group)
-    monkeypatch.setattr(collocations, "KNOWN", known)
+@pytest.mark.parametrize("group", [1_000_000, 300, 0])
+def test_phrases_equal_direct_counts(docs, texts, monkeypatch, group):
+    monkeypatch.setattr(collocations, "GROUP", max(1, group))
     found = [tuple(row) for row in collocations.collocations(docs, least=5, most=40).collect()]
     wanted = best_phrases(texts, 5, 40)
     assert len(wanted) > 60
