@@ -121,7 +121,10 @@ def _leaves(shared: Broadcast[WordClasses], longest: int, groups: int,
             above[:max(0, len(above) - size + 1)] &= hot[size - 1:]
         places = np.flatnonzero(depth)
         _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
-        places = places[first]
+        # Suffixes that begin alike stand together, so that shuffle files compress well.
+        second = np.append(hashes[1:], hashes[:1])
+        order = np.lexsort([second[places[first]], hashes[places[first]]])
+        places, counts = places[first][order], counts[order]
         sizes = depth[places].astype(np.int64)
         ends = np.cumsum(sizes)
         at = np.arange(sizes.sum()) + np.repeat(places - ends + sizes, sizes)
