@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.columns import exact_mean, money, ratio, round_money
+from mercato.functions.columns import MONEY, exact_mean, money, ratio, round_money
 from mercato.functions.ranking import running_total_desc
 
 
@@ -333,3 +333,46 @@ def payment_mix(payments: DataFrame) -> DataFrame:
                     money("_v").alias("total_value"),
                     ratio(F.col("_v"), F.col("payments")).alias("avg_value"))
             .orderBy(F.desc("total_value"), "payment_type", "payment_installments"))
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid for each order against what it cost, orders known from one side included.
+
+    The three tables are stacked and summed per order, so lines never multiply payments or the
+    reverse, and a task sends one row per order instead of all its lines.
+    """
+    cost, paid, status = money("order_total"), money("paid_total"), F.col("order_status")
+    nothing, unknown = F.lit(0).cast(MONEY), F.lit(None).cast(T.StringType())
+    sides = (orders.select("order_id", status, nothing.alias("order_total"), nothing.alias("paid_total"))
+             .unionByName(items.select("order_id", unknown.alias("order_status"), money(
+                 F.col("price") + F.col("freight_value")).alias("order_total"), nothing.alias("paid_total")))
+             .unionByName(payments.select("order_id", unknown.alias("order_status"), nothing.alias("order_total"),
+                                          money("payment_value").alias("paid_total"))))
+    difference = F.col("difference")
+    return (sides.groupBy("order_id")
+            .agg(F.max(status).alias("order_status"), F.sum("order_total").alias("order_total"),
+                 F.sum("paid_total").alias("paid_total"))
+            .select("order_id", "order_status", cost.alias("order_total"), paid.alias("paid_total"),
+                    money(F.col("paid_total") - F.col("order_total")).alias("difference"))
+            .withColumn("result", F.when(difference == 0, "matched")
+                        .when((F.col("paid_total") == 0) & (F.col("order_total") > 0), "unpaid")
+                        .when(difference < 0, "underpaid").otherwise("overpaid")))
+
+
+def category_monthly_trend(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and price revenue per category and purchase month, with growth over the calendar month before.
+
+    Growth is null when the category sold nothing in that month.  The window sees one row per month.
+    """
+    lines = (items.select("order_id", "product_id", "price")
+             .join(products.select("product_id", "product_category_name")
+                   .where("product_category_name is not null"), "product_id")
+             .join(orders.select("order_id", F.trunc("order_purchase_timestamp", "month").alias("_month")), "order_id"))
+    monthly = lines.groupBy("product_category_name", "_month").agg(
+        F.count("*").alias("lines"), money(F.sum("price")).alias("revenue"))
+    before = Window.partitionBy("product_category_name").orderBy("_month")
+    last = F.when(F.lag("_month").over(before) == F.add_months("_month", -1), F.lag("revenue").over(before))
+    return (monthly.withColumn("revenue_growth", ratio(F.col("revenue"), last) - 1)
+            .select("product_category_name", F.date_format("_month", "yyyy-MM").alias("order_month"), "lines",
+                    "revenue", "revenue_growth")
+            .orderBy("product_category_name", "order_month"))

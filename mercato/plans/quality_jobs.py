@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import quality
+from mercato.operators import quality, quarantine
 from mercato.session import job_dir
 from mercato.sources.schemas import ALL_RAW_TABLES, ORDER_SYSTEM_TABLES, RAW_SCHEMAS
-from mercato.sources.tables import read_csv, read_table, write_csv
+from mercato.sources.tables import read_csv, read_table, write_csv, write_parquet
 
 
 def raw_profile_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +163,38 @@ def csv_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_EXPORT_IMPORT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, "
     f"CAST(0 AS BIGINT) AS mismatched FROM {t}" for t in ORDER_SYSTEM_TABLES)
+
+
+def row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rows of the order system are rejected.
+
+    Each table is written once, split into the partitions ``accepted`` and ``rejected``, so that a
+    rerun replaces both together; the list is read from what was written.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in quarantine.ROW_KEYS}
+    folder = job_dir(spark, data_dir, "quarantine")
+    judged = {}
+    for name in tables:
+        rows = quarantine.judge_rows(tables, name)
+        write_parquet(rows, f"{folder}/{name}", partition_by=["outcome"])
+        judged[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return quarantine.rejection_list(judged)
+
+
+_LINE_KEY = "order_id || '|' || order_item_id"
+_REVIEW_KEY = "review_id || '|' || order_id"
+_PAYMENT_KEY = "order_id || '|' || payment_sequential"
+
+ROW_QUARANTINE_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {key} AS row_key, '{reason}' AS reason FROM {table} WHERE {rule}"
+    for table, key, reason, rule in [
+        ("shop_orders", "order_id", "unknown_customer", "customer_id NOT IN (SELECT customer_id FROM shop_customers)"),
+        ("order_lines", _LINE_KEY, "negative_value", "price < 0"),
+        ("order_lines", _LINE_KEY, "unknown_order", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+        ("order_lines", _LINE_KEY, "unknown_product", "product_id NOT IN (SELECT product_id FROM catalog_products)"),
+        ("order_lines", _LINE_KEY, "unknown_seller", "seller_id NOT IN (SELECT seller_id FROM shop_sellers)"),
+        ("order_reviews", _REVIEW_KEY, "bad_score", "coalesce(review_score NOT BETWEEN 1 AND 5, true)"),
+        ("order_reviews", _REVIEW_KEY, "unknown_order", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+        ("order_payments", _PAYMENT_KEY, "negative_value", "payment_value < 0"),
+        ("order_payments", _PAYMENT_KEY, "unknown_order", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+    ]) + ")"

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import model, sales
+from mercato.operators.cleaning import dedup_products
 from mercato.plans.inputs import Tables
 from mercato.plans.sql_common import with_blocks
 
@@ -309,3 +310,42 @@ PAYMENT_MIX_SQL = with_blocks("clean_payments") + """
 SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
        CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_value, avg(payment_value) AS avg_value
 FROM clean_payments GROUP BY 1, 2 ORDER BY total_value DESC, 1, 2"""
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that are paid in full, unpaid, underpaid or overpaid."""
+    t = Tables(spark, data_dir)
+    return sales.payment_reconciliation(t.orders, t.items, t.payments)
+
+
+PAYMENT_RECONCILIATION_SQL = with_blocks("clean_orders", "clean_order_items", "clean_payments") + """,
+cost AS (SELECT order_id, sum(price + freight_value) AS s FROM clean_order_items GROUP BY 1),
+paid AS (SELECT order_id, sum(payment_value) AS s FROM clean_payments GROUP BY 1),
+ids AS (SELECT order_id FROM clean_orders UNION SELECT order_id FROM cost UNION SELECT order_id FROM paid),
+totals AS (SELECT i.order_id, o.order_status, CAST(coalesce(c.s, 0) AS DECIMAL(18,2)) AS order_total,
+                  CAST(coalesce(p.s, 0) AS DECIMAL(18,2)) AS paid_total
+           FROM ids i LEFT JOIN clean_orders o USING (order_id) LEFT JOIN cost c USING (order_id)
+           LEFT JOIN paid p USING (order_id))
+SELECT *, CAST(paid_total - order_total AS DECIMAL(18,2)) AS difference,
+       CASE WHEN paid_total = order_total THEN 'matched' WHEN paid_total = 0 AND order_total > 0 THEN 'unpaid'
+            WHEN paid_total < order_total THEN 'underpaid' ELSE 'overpaid' END AS result
+FROM totals"""
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's revenue grows from month to month."""
+    t = Tables(spark, data_dir)
+    return sales.category_monthly_trend(t.orders, t.items, dedup_products(t.raw("catalog_products")))
+
+
+CATEGORY_MONTHLY_TREND_SQL = with_blocks("clean_orders", "clean_order_items", "dedup_products") + """,
+monthly AS (SELECT p.product_category_name, date_trunc('month', o.order_purchase_timestamp) AS m, count(*) AS lines,
+                   sum(i.price) AS revenue
+            FROM clean_order_items i JOIN clean_orders o USING (order_id) JOIN dedup_products p USING (product_id)
+            WHERE p.product_category_name IS NOT NULL GROUP BY 1, 2)
+SELECT a.product_category_name, strftime(a.m, '%Y-%m') AS order_month, a.lines,
+       CAST(a.revenue AS DECIMAL(18,2)) AS revenue,
+       CAST(a.revenue AS DOUBLE) / nullif(CAST(b.revenue AS DOUBLE), 0) - 1 AS revenue_growth
+FROM monthly a LEFT JOIN monthly b ON b.product_category_name = a.product_category_name
+                                  AND b.m = a.m - INTERVAL 1 MONTH
+ORDER BY 1, 2"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import sessions
 from mercato.plans.inputs import Tables
 from mercato.session import job_dir
-from mercato.streaming import activity
+from mercato.streaming import activity, carts
 from mercato.streaming.daily_refresh import read_daily_sales, start_daily_sales_refresh
 
 
@@ -74,3 +75,38 @@ def _daily_sales_sql() -> str:
 
 DAILY_SALES_REFRESH_SQL = _daily_sales_sql()
 ACTIVITY_MINUTE_BUCKETS_STREAM_SQL = ACTIVITY_MINUTE_BUCKETS_SQL
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in carts, from the click-stream read as a stream; resumes from its checkpoint."""
+    base = job_dir(spark, data_dir, "abandoned_carts")
+    carts.start_cart_changes(activity.table_stream(spark, data_dir, "customer_activity"),
+                             f"{base}/changes", f"{base}/checkpoint").awaitTermination()
+    return carts.publish_carts(spark, f"{base}/changes", f"{base}/carts")
+
+
+ABANDONED_CARTS_SQL = """
+SELECT session_id, product_id, customer_id, event_time AS added_at
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id, product_id ORDER BY event_time DESC, event_id DESC) AS rn
+      FROM customer_activity
+      WHERE product_id IS NOT NULL AND event_type IN ('add_to_cart', 'remove_from_cart', 'purchase'))
+WHERE rn = 1 AND event_type = 'add_to_cart'"""
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions of each day view, fill a cart, check out and buy, in that order."""
+    return sessions.session_funnel(Tables(spark, data_dir).raw("customer_activity"))
+
+
+SESSION_FUNNEL_SQL = """
+WITH s0 AS (SELECT session_id, CAST(min(event_time) AS DATE) AS session_date,
+                   min(event_time) FILTER (WHERE event_type = 'product_view') AS t FROM customer_activity GROUP BY 1),
+s1 AS (SELECT session_id, min(a.event_time) AS t FROM customer_activity a JOIN s0 USING (session_id)
+       WHERE event_type = 'add_to_cart' AND event_time >= t GROUP BY 1),
+s2 AS (SELECT session_id, min(a.event_time) AS t FROM customer_activity a JOIN s1 USING (session_id)
+       WHERE event_type = 'checkout' AND event_time >= t GROUP BY 1),
+s3 AS (SELECT session_id, min(a.event_time) AS t FROM customer_activity a JOIN s2 USING (session_id)
+       WHERE event_type = 'purchase' AND event_time >= t GROUP BY 1)
+SELECT session_date, count(*) AS sessions, count(s0.t) AS viewed, count(s1.t) AS carted, count(s2.t) AS checked_out,
+       count(s3.t) AS purchased
+FROM s0 LEFT JOIN s1 USING (session_id) LEFT JOIN s2 USING (session_id) LEFT JOIN s3 USING (session_id) GROUP BY 1"""
