@@ -1,99 +1,122 @@
-"""The full commerce graph: six vertex labels, six edge types and aggregate properties.
+"""The full commerce graph: one typed table of vertices and one of edges.
 
-Vertices are one table (``id``, ``label``, ``properties`` map) and edges one
-table (``src``, ``dst``, ``rel``, ``weight``); ids are ``<Label>:<key>``.  Each
-label and type is one aggregation over the cleaned tables, unioned at the end.
+A column that a label or relationship type doesn't declare is null in its rows.  Every label and type is
+one aggregation over the cleaned tables; an edge is kept only if the graph holds both of its ends.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercato.functions.columns import money, ratio
+from mercato.operators.cleaning import NO_CATEGORY
+from mercato.operators.documents import loyalty_segment
+from mercato.operators.model import UNKNOWN, order_totals
+
+VERTICES = T.StructType.fromDDL(
+    "label string, id string, unique_id string, city string, state string, zip_code string, segment string, "
+    "lifetime_value decimal(18,2), total_orders bigint, category string, name_length int, description_length int, "
+    "weight_g int, price_avg double, rating_avg double, total_sales bigint, purchase_date date, status string, "
+    "total_amount decimal(18,2), payment_type string, delivery_date date, product_count bigint")
+EDGES = T.StructType.fromDDL(
+    "type string, src_label string, src string, dst string, order_date date, order_status string, quantity bigint, "
+    "price decimal(18,2), freight_value decimal(18,2), first_sale_date date, total_quantity_sold bigint, "
+    "review_score int, review_date date")
+
+
+def _typed(rows: DataFrame, schema: T.StructType, **columns: str | Column) -> DataFrame:
+    """``rows`` in the form of ``schema``: the given columns (names or expressions), null elsewhere."""
+    given = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}
+    return rows.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
 
+def _city(prefix: str) -> Column:
+    return F.concat_ws("|", f"{prefix}_city", f"{prefix}_state")
 
-def _id(label: str, *keys: str | Column) -> Column:
-    parts = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return F.concat(F.lit(f"{label}:"), F.concat_ws("/", *parts))
-
-
-def _props(**cols: Column) -> Column:
-    items = []
-    for k, v in cols.items():
-        items += [F.lit(k), v.cast("string")]
-    return F.create_map(*items)
-
-
-def build_commerce_graph(customers: DataFrame, products: DataFrame, sellers: DataFrame,
-                         orders: DataFrame, items: DataFrame, reviews: DataFrame
-                         ) -> tuple[DataFrame, DataFrame]:
-    lines = items.join(orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id")
-    order_scores = reviews.groupBy("order_id").agg(F.avg("review_score").alias("_score"))
-    product_stats = (lines.join(order_scores, "order_id", "left").groupBy("product_id")
-                     .agg(F.avg(F.col("price").cast("double")).alias("price_avg"),
-                          F.avg("_score").alias("rating_avg"),
-                          F.countDistinct("order_id").alias("total_sales"),
-                          F.count(F.lit(1)).alias("total_quantity_sold")))
-    seller_stats = (lines.groupBy("seller_id")
-                    .agg(F.to_date(F.min("order_purchase_timestamp")).alias("first_sale_date"),
-                         F.count(F.lit(1)).alias("total_sales")))
-    category_stats = products.groupBy("product_category_name").agg(
-        F.count(F.lit(1)).alias("product_count"))
-
-    vertices = [
-        customers.select(_id("Customer", "customer_id").alias("id"), F.lit("Customer").alias("label"),
-                         _props(city=F.col("customer_city"), state=F.col("customer_state")).alias("properties")),
-        products.join(product_stats, "product_id", "left").select(
-            _id("Product", "product_id").alias("id"), F.lit("Product").alias("label"),
-            _props(category=F.col("product_category_name"), price_avg=F.col("price_avg"),
-                   rating_avg=F.col("rating_avg"), total_sales=F.col("total_sales"),
-                   total_quantity_sold=F.col("total_quantity_sold")).alias("properties")),
-        sellers.join(seller_stats, "seller_id", "left").select(
-            _id("Seller", "seller_id").alias("id"), F.lit("Seller").alias("label"),
-            _props(city=F.col("seller_city"), state=F.col("seller_state"),
-                   first_sale_date=F.col("first_sale_date"), total_sales=F.col("total_sales"))
-            .alias("properties")),
-        orders.select(_id("Order", "order_id").alias("id"), F.lit("Order").alias("label"),
-                      _props(status=F.col("order_status"),
-                             purchase_timestamp=F.col("order_purchase_timestamp")).alias("properties")),
-        category_stats.select(_id("Category", "product_category_name").alias("id"),
-                              F.lit("Category").alias("label"),
-                              _props(product_count=F.col("product_count")).alias("properties")),
-        customers.select(F.col("customer_state").alias("state"), F.col("customer_city").alias("city"))
-        .unionByName(sellers.select(F.col("seller_state").alias("state"), F.col("seller_city").alias("city")))
-        .filter(F.col("city").isNotNull()).distinct()
-        .select(_id("City", "state", "city").alias("id"), F.lit("City").alias("label"),
-                _props(city=F.col("city"), state=F.col("state")).alias("properties")),
+
+def _with_category(products: DataFrame) -> DataFrame:
+    """Products with ``category``, which is 'unknown' where the catalogue has none."""
+    category = F.col("product_category_name")
+    return products.withColumn("category", F.when(category != NO_CATEGORY, category).otherwise(UNKNOWN))
+
+
+def commerce_vertices(customers: DataFrame, products: DataFrame, sellers: DataFrame, orders: DataFrame,
+                      items: DataFrame, reviews: DataFrame, orders_by_date: DataFrame, as_of: date) -> DataFrame:
+    """Customers, products, sellers, orders, categories and cities, keyed by ``label`` and ``id``."""
+    history = (orders.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_date"))
+               .join(order_totals(items), "order_id", "left").groupBy("customer_id")
+               .agg(F.count("*").alias("_orders"), F.sum("total_amount").alias("_value"), F.max("_date").alias("_last")))
+    n = F.coalesce("_orders", F.lit(0))
+    prices = items.groupBy("product_id").agg(ratio(F.sum("price"), F.count("*")).alias("_price"))
+    sales = items.groupBy("seller_id").agg(F.count("*").alias("_lines"))
+    ratings = (items.select("seller_id", "order_id").distinct().join(reviews.select("order_id", "review_score"), "order_id")
+               .groupBy("seller_id").agg(F.avg("review_score").alias("_rating")))
+    products = _with_category(products)
+    cities = [table.where(f"{p}_city is not null").select(
+        _city(p).alias("id"), F.col(f"{p}_city").alias("city"), F.col(f"{p}_state").alias("state"))
+        for table, p in ((customers, "customer"), (sellers, "seller"))]
+    parts = [
+        _typed(customers.join(history, "customer_id", "left"), VERTICES, label=F.lit("Customer"), id="customer_id",
+               unique_id="customer_unique_id", city="customer_city", state="customer_state",
+               zip_code="customer_zip_code_prefix", total_orders=n, lifetime_value=F.coalesce("_value", F.lit(0)),
+               segment=loyalty_segment(F.datediff(F.lit(as_of), "_last"), n)),
+        _typed(products.join(prices, "product_id", "left"), VERTICES, label=F.lit("Product"), id="product_id",
+               category="category", name_length="product_name_lenght", description_length="product_description_lenght",
+               weight_g="product_weight_g", price_avg="_price"),
+        _typed(sellers.join(sales, "seller_id", "left").join(ratings, "seller_id", "left"), VERTICES,
+               label=F.lit("Seller"), id="seller_id", city="seller_city", state="seller_state",
+               total_sales=F.coalesce("_lines", F.lit(0)), rating_avg="_rating"),
+        _typed(orders_by_date, VERTICES, label=F.lit("Order"), id="order_id", purchase_date="order_date",
+               status="order_status", total_amount="total_amount", payment_type="payment_type",
+               delivery_date=F.to_date("delivered_at")),
+        _typed(products.groupBy("category").count(), VERTICES, label=F.lit("Category"), id="category",
+               product_count="count"),
+        _typed(cities[0].unionByName(cities[1]).distinct(), VERTICES, label=F.lit("City"), id="id", city="city",
+               state="state"),
     ]
-    reviewed = (reviews.join(orders.select("order_id", "customer_id"), "order_id")
-                .join(items.select("order_id", "product_id").distinct(), "order_id")
-                .groupBy("customer_id", "product_id").agg(F.avg("review_score").alias("weight")))
-    edges = [
-        orders.select(_id("Customer", "customer_id").alias("src"), _id("Order", "order_id").alias("dst"),
-                      F.lit("PLACED").alias("rel"), F.lit(1.0).alias("weight")),
-        items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .select(_id("Order", "order_id").alias("src"), _id("Product", "product_id").alias("dst"),
-                F.lit("CONTAINS").alias("rel"), "weight"),
-        items.join(sellers.select("seller_id"), "seller_id", "left_semi")
-        .groupBy("seller_id", "product_id").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .select(_id("Seller", "seller_id").alias("src"), _id("Product", "product_id").alias("dst"),
-                F.lit("SELLS").alias("rel"), "weight"),
-        products.select(_id("Product", "product_id").alias("src"),
-                        _id("Category", "product_category_name").alias("dst"),
-                        F.lit("BELONGS_TO").alias("rel"), F.lit(1.0).alias("weight")),
-        reviewed.select(_id("Customer", "customer_id").alias("src"), _id("Product", "product_id").alias("dst"),
-                        F.lit("REVIEWED").alias("rel"), F.col("weight").cast("double").alias("weight")),
-        customers.filter(F.col("customer_city").isNotNull()).select(
-            _id("Customer", "customer_id").alias("src"),
-            _id("City", "customer_state", "customer_city").alias("dst"),
-            F.lit("LOCATED_IN").alias("rel"), F.lit(1.0).alias("weight")),
-        sellers.filter(F.col("seller_city").isNotNull()).select(
-            _id("Seller", "seller_id").alias("src"), _id("City", "seller_state", "seller_city").alias("dst"),
-            F.lit("LOCATED_IN").alias("rel"), F.lit(1.0).alias("weight")),
+    return reduce(DataFrame.unionByName, parts)
+
+
+def commerce_edges(customers: DataFrame, products: DataFrame, sellers: DataFrame, orders: DataFrame,
+                   items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The six relationship types, keyed by ``type``, ``src_label``, ``src`` and ``dst``."""
+    def known(rows: DataFrame, *ends: DataFrame) -> DataFrame:
+        for end in ends:
+            rows = rows.join(end, end.columns, "left_semi")
+        return rows
+
+    customer_ids, product_ids = customers.select("customer_id"), products.select("product_id")
+    purchased = orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    contained = items.groupBy("order_id", "product_id").agg(
+        F.count("*").alias("_lines"), money(F.sum("price")).alias("_price"), money(F.sum("freight_value")).alias("_freight"))
+    sold = (items.select("seller_id", "product_id", "order_id").join(purchased, "order_id", "left")
+            .groupBy("seller_id", "product_id")
+            .agg(F.count("*").alias("_lines"), F.min("order_purchase_timestamp").alias("_first")))
+    # Null dates are the least in a struct's order, so a dated review is later than any of them.
+    latest = F.max(F.struct("review_creation_date", "review_id", "review_score")).alias("_review")
+    reviewed = (reviews.join(purchased, "order_id").join(contained.select("order_id", "product_id"), "order_id")
+                .groupBy("customer_id", "product_id").agg(latest))
+    parts = [
+        _typed(known(orders, customer_ids), EDGES, type=F.lit("PLACED"), src_label=F.lit("Customer"), src="customer_id",
+               dst="order_id", order_date=F.to_date("order_purchase_timestamp"), order_status="order_status"),
+        _typed(known(contained, orders.select("order_id"), product_ids), EDGES, type=F.lit("CONTAINS"),
+               src_label=F.lit("Order"), src="order_id", dst="product_id", quantity="_lines", price="_price",
+               freight_value="_freight"),
+        _typed(known(sold, sellers.select("seller_id"), product_ids), EDGES, type=F.lit("SELLS"),
+               src_label=F.lit("Seller"), src="seller_id", dst="product_id", total_quantity_sold="_lines",
+               first_sale_date=F.to_date("_first")),
+        _typed(_with_category(products), EDGES, type=F.lit("BELONGS_TO"), src_label=F.lit("Product"), src="product_id",
+               dst="category"),
+        _typed(known(reviewed, customer_ids, product_ids), EDGES, type=F.lit("REVIEWED"), src_label=F.lit("Customer"),
+               src="customer_id", dst="product_id", review_score="_review.review_score",
+               review_date=F.to_date("_review.review_creation_date")),
     ]
-    v = vertices[0]
-    for x in vertices[1:]:
-        v = v.unionByName(x)
-    e = edges[0]
-    for x in edges[1:]:
-        e = e.unionByName(x)
-    return v, e
+    for table, prefix, label in ((customers, "customer", "Customer"), (sellers, "seller", "Seller")):
+        parts.append(_typed(table.where(f"{prefix}_city is not null"), EDGES, type=F.lit("LOCATED_IN"),
+                            src_label=F.lit(label), src=f"{prefix}_id", dst=_city(prefix)))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,12 @@ def review_order_details(review_docs: DataFrame, orders: DataFrame, items: DataF
             .select("_id", "order_id", "customer_id", details.alias("order_details")))
 
 
+def loyalty_segment(recency: Column, orders: Column) -> Column:
+    """Segment by days since the last order (null without one) and number of orders."""
+    return (F.when((recency <= 90) & (orders >= 5), "Champions")
+            .when((recency <= 180) & (orders >= 3), "Loyal").otherwise("At Risk"))
+
+
 def customer_documents(customers: DataFrame, orders: DataFrame, items: DataFrame,
                        locations: DataFrame, as_of: date) -> DataFrame:
     """One nested document per customer: location, profile with segment, order history."""
@@ -72,11 +78,8 @@ def customer_documents(customers: DataFrame, orders: DataFrame, items: DataFrame
     n = F.coalesce(F.col("_n"), F.lit(0)).cast(T.IntegerType())
     ltv = F.coalesce(money("_ltv"), F.lit(0).cast(MONEY))
     recency = F.datediff(F.lit(as_of), F.col("_last"))
-    segment = (F.when((recency <= 90) & (n >= 5), "Champions")
-               .when((recency <= 180) & (n >= 3), "Loyal")
-               .otherwise("At Risk"))
     profile = F.struct(
-        segment.alias("segment"), ltv.alias("lifetime_value"), n.alias("total_orders"),
+        loyalty_segment(recency, n).alias("segment"), ltv.alias("lifetime_value"), n.alias("total_orders"),
         F.when(n > 0, round_money(exact_mean(ltv, n))).alias("avg_order_value"),
         F.col("_last").alias("last_purchase_date"), F.col("signup_date").alias("signup_date"))
     location = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.struct(

@@ -16,6 +16,8 @@ from mercato.plans.sql_common import with_blocks
 from mercato.session import job_dir
 from mercato.sources.tables import read_documents, write_documents
 
+COLLECTIONS = ("products", "reviews", "customers")
+
 
 def _load_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -14,7 +14,9 @@ from mercato.plans.inputs import Tables
 from mercato.plans.sales_jobs import AS_OF
 from mercato.plans.sql_common import with_blocks
 from mercato.session import job_dir
+from mercato.sources.versions import read_current, write_version
 
+GRAPH_TABLES = ("customers", "products", "purchased")
 EDGE_KEYS = ["customer_id", "product_id", "order_id"]
 
 
@@ -22,25 +24,11 @@ def purchase_graph(t: Tables) -> gr.PurchaseGraph:
     return gr.build_purchase_graph(t.orders, t.items, t.customers, t.products)
 
 
-def _versions(spark: SparkSession, path: str, marker: str = "") -> list[int]:
-    """Numbers of the table's versions that hold the file ``marker``."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    pattern = hadoop.Path(f"{path}/version-*{marker}")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(int(f.getPath().toString().rpartition("version-")[2].partition("/")[0]) for f in found)
-
-
 def merge_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: insert new keys, newest values win.
-
-    Each merge writes a new version beside the earlier ones, and readers take the last complete
-    one, so a failed write leaves the table as it was.
-    """
-    complete, written = _versions(spark, path, "/_SUCCESS"), _versions(spark, path)
-    merged = upsert(spark.read.parquet(f"{path}/version-{complete[-1]}"), updates, keys) if complete else updates
-    target = f"{path}/version-{written[-1] + 1 if written else 0}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    """Merge ``updates`` into the table at ``path``: insert new keys, newest values win."""
+    current = read_current(spark, path)
+    write_version(updates if current is None else upsert(current, updates, keys), path)
+    return read_current(spark, path)
 
 
 def load_graph(spark: SparkSession, t: Tables, out_dir: str) -> gr.PurchaseGraph:

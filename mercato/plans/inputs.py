@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import cleaning, model
 from mercato.sources.tables import read_table
@@ -67,8 +68,16 @@ class Tables:
 
     @cached_property
     def payment_types(self) -> DataFrame:
-        """First payment type per order, over the payments as given."""
-        return model.first_payment(self.raw("order_payments"))
+        """First payment type per order, over the payments as given, or as cleaned if the job reads cleaned tables."""
+        return model.first_payment(self.payments if self.cleaned_dir else self.raw("order_payments"))
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """Products with their category as given, null where there is none."""
+        if not self.cleaned_dir:
+            return cleaning.dedup_products(self.raw("catalog_products"))
+        category = F.nullif(F.col("product_category_name"), F.lit(cleaning.NO_CATEGORY))
+        return self.products.withColumn("product_category_name", category)
 
     @cached_property
     def sales_lines(self) -> DataFrame:

@@ -16,6 +16,22 @@ class MissingTableError(FileNotFoundError):
     """A required input table is absent or unreadable."""
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below a folder."""
+    files, target = _file_system(spark, path)
+    return int(files.getContentSummary(target).getLength())
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -129,14 +145,18 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     df.write.jdbc(url=url, table=table, mode=mode, properties=properties or {})
 
 
-def register_sources(spark: SparkSession, sources: dict[str, tuple[str, str, dict]]) -> None:
+def register_sources(spark: SparkSession, sources: dict[str, tuple[str, str, dict]],
+                     schemas: dict[str, str] | None = None) -> None:
     """Make tables from different stores joinable in one SQL query.
 
     ``sources`` maps a view name to ``(format, path_or_url, options)``, for
     example ``{"reviews": ("json", "/x/reviews", {})}``; each becomes a
-    temporary view of this session.
+    temporary view of this session.  With an entry in ``schemas`` only those
+    columns are read, and documents need not be scanned for their schema.
     """
     for name, (fmt, location, options) in sources.items():
         reader = spark.read.format(fmt).options(**(options or {}))
+        if name in (schemas or {}):
+            reader = reader.schema(schemas[name])
         df = reader.load() if fmt == "jdbc" else reader.load(location)
         df.createOrReplaceTempView(name)
