@@ -11,28 +11,32 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercato.functions.columns import money, ratio
 from mercato.operators.cleaning import NO_CATEGORY
 from mercato.operators.documents import loyalty_segment
 from mercato.operators.model import UNKNOWN, order_totals
 
-VERTICES = T.StructType.fromDDL(
+VERTICES = (
     "label string, id string, unique_id string, city string, state string, zip_code string, segment string, "
     "lifetime_value decimal(18,2), total_orders bigint, category string, name_length int, description_length int, "
     "weight_g int, price_avg double, rating_avg double, total_sales bigint, purchase_date date, status string, "
     "total_amount decimal(18,2), payment_type string, delivery_date date, product_count bigint")
-EDGES = T.StructType.fromDDL(
+EDGES = (
     "type string, src_label string, src string, dst string, order_date date, order_status string, quantity bigint, "
     "price decimal(18,2), freight_value decimal(18,2), first_sale_date date, total_quantity_sold bigint, "
     "review_score int, review_date date")
 
 
-def _typed(rows: DataFrame, schema: T.StructType, **columns: str | Column) -> DataFrame:
+def column_names(schema: str) -> list[str]:
+    return [field.split(" ")[0] for field in schema.split(", ")]
+
+
+def _typed(rows: DataFrame, schema: str, **columns: str | Column) -> DataFrame:
     """``rows`` in the form of ``schema``: the given columns (names or expressions), null elsewhere."""
     given = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}
-    return rows.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    return rows.select(*[given.get(name, F.lit(None)).cast(kind).alias(name)
+                         for name, kind in (field.split(" ") for field in schema.split(", "))])
 
 
 def _city(prefix: str) -> Column:

@@ -93,7 +93,7 @@ def commerce_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vertices of the commerce graph in a folder per label, replacing earlier ones."""
     path = job_dir(spark, data_dir, "commerce_graph/vertices")
     write_parquet(_commerce_vertices(Tables(spark, data_dir)), path, partition_by=["label"])
-    return spark.read.schema(commerce.VERTICES).parquet(path).select(*commerce.VERTICES.names)
+    return spark.read.schema(commerce.VERTICES).parquet(path).select(*commerce.column_names(commerce.VERTICES))
 
 
 COMMERCE_GRAPH_VERTICES_SQL = with_blocks(
@@ -138,7 +138,7 @@ def commerce_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the edges of the commerce graph in a folder per relationship type, replacing earlier ones."""
     path = job_dir(spark, data_dir, "commerce_graph/edges")
     write_parquet(_commerce_edges(Tables(spark, data_dir)), path, partition_by=["type"])
-    return spark.read.schema(commerce.EDGES).parquet(path).select(*commerce.EDGES.names)
+    return spark.read.schema(commerce.EDGES).parquet(path).select(*commerce.column_names(commerce.EDGES))
 
 
 COMMERCE_GRAPH_EDGES_SQL = with_blocks(
