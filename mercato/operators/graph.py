@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import MONEY, money
 
 
-# Rows a direct pair join may produce before the pruned search is used instead.
-PAIR_ROW_BUDGET = 50_000_000
-# Baskets with more distinct products than this are kept out of product co-occurrence.
+# A basket of more distinct products enters co-purchase scores as one list of its own, not as all of its pairs.
 HEAVY_BASKET = 1000
 
 
@@ -146,15 +144,8 @@ def top_cooccurring_pairs(weights: DataFrame, n: int, min_score: int = 1,
     ``2n`` items of largest U (those pairs exist).  Items with U < T are
     dropped before the pair join, so a very large basket only pairs the few
     items that matter.  Ties at the cut are kept and ordered by item ids.
-    When all pairs together stay under ``PAIR_ROW_BUDGET`` rows (one cheap
-    aggregate tells), the pairs are counted directly instead.
     """
-    pair_rows = (weights.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
-                 .agg(F.sum(F.col("_k") * F.col("_k"))).first()[0] or 0)
-    if pair_rows <= PAIR_ROW_BUDGET:
-        return (product_cooccurrence(weights, group, item, weight, ordered=False)
-                .filter(F.col("score") >= min_score)
-                .orderBy(F.desc("score"), "item_1", "item_2").limit(n))
+    weights = _checkpointed(weights)
     group_max = weights.groupBy(group).agg(F.max(weight).alias("_gmax"))
     bound = (weights.join(group_max, group)
              .groupBy(item).agg(F.sum(F.col(weight) * F.col("_gmax")).alias("_u")))
@@ -288,23 +279,10 @@ def top_overlap_pairs(members: DataFrame, set_col: str, elem_col: str, n: int,
     """Set pairs s1 < s2 sharing at least ``floor`` elements, enough to hold the top ``n``.
 
     A lower bound T for the n-th best count (from the largest sets) limits
-    the search to sets of at least T elements and pairs reaching T.  When the
-    pair rows of a direct self-join stay under ``PAIR_ROW_BUDGET`` (sum over
-    elements of their sets squared, one cheap aggregate) those pairs are
-    counted directly; otherwise prefix filtering finds them.
+    the search to pairs reaching T, which prefix filtering finds.
     """
-    threshold = overlap_lower_bound(members, set_col, elem_col, n, floor)
-    pair_rows = (members.groupBy(elem_col).agg(F.count(F.lit(1)).alias("_c"))
-                 .agg(F.sum(F.col("_c") * F.col("_c"))).first()[0] or 0)
-    if pair_rows > PAIR_ROW_BUDGET:
-        return overlap_pairs_at_least(members, set_col, elem_col, threshold)
-    width = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("_d"))
-    kept = members.join(width.filter(F.col("_d") >= threshold), set_col, "left_semi")
-    a = kept.select(F.col(set_col).alias("set_1"), elem_col)
-    b = kept.select(F.col(set_col).alias("set_2"), elem_col)
-    return (a.join(b, elem_col).filter(F.col("set_1") < F.col("set_2"))
-            .groupBy("set_1", "set_2").agg(F.count(F.lit(1)).alias("common"))
-            .filter(F.col("common") >= threshold))
+    return overlap_pairs_at_least(members, set_col, elem_col,
+                                  overlap_lower_bound(members, set_col, elem_col, n, floor))
 
 
 def similar_customers(orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
@@ -392,9 +370,8 @@ def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
     overlap sum over p of w(c,p) w(h,p).  Heavy baskets never enter M, so a
     customer holding a large share of all rows adds one list instead of the
     square of its basket.  A customer with a single list takes that list's top
-    directly; the others are summed directly when the expansion stays under
-    ``PAIR_ROW_BUDGET`` rows, else found by an exact threshold search that reads
-    each list only as deep as needed.
+    directly; for the others an exact threshold search reads each list only as
+    deep as needed.
     """
     # The weights feed every branch below; materialise them once.
     w = _checkpointed(purchase_weights(g.edges))
@@ -418,27 +395,10 @@ def copurchase_recommendations(g: PurchaseGraph, n: int = 10) -> DataFrame:
     single = with_count.filter(F.col("_lists") == 1).select("customer_id", "list_id", "w")
     multi = with_count.filter(F.col("_lists") > 1).select("customer_id", "list_id", "w")
     bought = w.select("customer_id", F.col("product_id").alias("rec"))
-    # Upper bounds of list lengths from the baskets alone, and of the rows a
-    # direct expansion of the multi-list customers would produce.
-    lengths = (light.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_len"))
-               .select(F.concat(F.lit("p:"), "product_id").alias("list_id"), "_len")
-               .unionByName(heavy.groupBy("heavy_id").agg(F.count(F.lit(1)).alias("_len"))
-                            .select(F.concat(F.lit("h:"), "heavy_id").alias("list_id"), "_len")))
-    expansion = multi.join(lengths, "list_id").agg(F.sum("_len")).first()[0] or 0
     per_list = Window.partitionBy("list_id").orderBy(F.desc("m"), "rec")
-    if expansion <= PAIR_ROW_BUDGET:
-        top_lists = lists.withColumn("_rk", F.row_number().over(per_list)).filter(F.col("_rk") <= n)
-        summed = (multi.join(lists, "list_id")
-                  .groupBy("customer_id", "rec").agg(F.sum(F.col("w") * F.col("m")).alias("score"))
-                  .join(bought, ["customer_id", "rec"], "left_anti"))
-        per_customer = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rec")
-        multi_recs = (summed.withColumn("_r", F.row_number().over(per_customer))
-                      .filter(F.col("_r") <= n)
-                      .select("customer_id", F.col("rec").alias("product_id"), "score"))
-    else:
-        ranked = _checkpointed(lists.withColumn("_rk", F.row_number().over(per_list)))
-        top_lists = ranked.filter(F.col("_rk") <= n)
-        multi_recs = _threshold_top_n(multi, ranked, bought, n, start=4 * n)
+    ranked = _checkpointed(lists.withColumn("_rk", F.row_number().over(per_list)))
+    top_lists = ranked.filter(F.col("_rk") <= n)
+    multi_recs = _threshold_top_n(multi, ranked, bought, n, start=4 * n)
     # A single list never holds the customer's own product: M has no diagonal and
     # a heavy customer's own list is left out, so its top needs no exclusion.
     single_recs = (single.join(top_lists, "list_id")

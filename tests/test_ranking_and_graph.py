@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,28 @@ def test_shortest_paths_match_bfs(spark):
             assert all(b in adj[a] for a, b in zip(r.path, r.path[1:]))
 
 
+def test_shortest_paths_of_every_length_in_a_larger_graph(spark):
+    rng = random.Random(8)
+    # Two rings with a few chords, so that paths of odd and even length up to about ten steps occur.
+    und = {(f"r{r}-{i:02}", f"r{r}-{(i + 1) % 25:02}") for r in (0, 1) for i in range(25)}
+    und |= {(f"r0-{rng.randrange(25):02}", f"r0-{rng.randrange(25):02}") for _ in range(2)}
+    adj = collections.defaultdict(set)
+    for a, b in und:
+        adj[a].add(b)
+        adj[b].add(a)
+    nodes = sorted(adj)
+    pairs = [(a, b) for a in nodes[::4] for b in nodes[::5]] + [("r0-00", "gone")]
+    got = shortest_paths(spark.createDataFrame([(a, b) for a in adj for b in adj[a]], "u string, v string"),
+                         spark.createDataFrame(pairs * 2, "source string, target string")).collect()
+    assert sorted((r.source, r.target) for r in got) == sorted(set(pairs))
+    assert {r.hops for r in got} >= {None, 0, 1, 2, 3, 4, 5, 6, 7}
+    for r in got:
+        assert r.hops == (None if r.target == "gone" else 0 if r.source == r.target else _bfs(adj, r.source, r.target))
+        if r.hops is not None:
+            assert r.path[0] == r.source and r.path[-1] == r.target and len(r.path) == r.hops + 1
+            assert all(b in adj[a] for a, b in zip(r.path, r.path[1:]))
+
+
 def test_connected_labels(spark):
     v = spark.createDataFrame([(x,) for x in "abcdefg"], "id string")
     e = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "d"), ("f", "e")], "src string, dst string")
@@ -146,19 +169,15 @@ def test_copurchase_threshold_search_matches_brute_force(spark):
     def run():
         return {(r.customer_id, r.product_id, r.score) for r in copurchase_recommendations(g, 3).collect()}
 
-    budget, heavy = graph_ops.PAIR_ROW_BUDGET, graph_ops.HEAVY_BASKET
+    heavy = graph_ops.HEAVY_BASKET
     graph_ops._threshold_top_n = shallow
     try:
-        results = {"direct": run()}
-        graph_ops.PAIR_ROW_BUDGET = 0
-        results["searched"] = run()
+        results = {"pairs of all baskets": run()}
         graph_ops.HEAVY_BASKET = 2
-        results["searched, heavy baskets as lists"] = run()
-        graph_ops.PAIR_ROW_BUDGET = budget
-        results["direct, heavy baskets as lists"] = run()
+        results["heavy baskets as lists"] = run()
     finally:
         graph_ops._threshold_top_n = original
-        graph_ops.PAIR_ROW_BUDGET, graph_ops.HEAVY_BASKET = budget, heavy
+        graph_ops.HEAVY_BASKET = heavy
     for name, got in results.items():
         assert got == expected, name
 
@@ -168,14 +187,29 @@ def test_pruned_pair_search_matches_direct_count(spark):
     rows = [(f"c{i % 17}", f"p{(i * i) % 23}", 1 + i % 3) for i in range(200)]
     weights = (spark.createDataFrame(rows, "customer_id string, product_id string, w int")
                .groupBy("customer_id", "product_id").agg(F.sum("w").alias("w")))
-    direct = [tuple(r) for r in graph_ops.top_cooccurring_pairs(weights, 5).collect()]
-    budget = graph_ops.PAIR_ROW_BUDGET
-    graph_ops.PAIR_ROW_BUDGET = 0
-    try:
-        pruned = [tuple(r) for r in graph_ops.top_cooccurring_pairs(weights, 5).collect()]
-    finally:
-        graph_ops.PAIR_ROW_BUDGET = budget
-    assert pruned == direct and len(direct) == 5
+    baskets = collections.defaultdict(dict)
+    for row in weights.collect():
+        baskets[row.customer_id][row.product_id] = row.w
+    scores = collections.Counter()
+    for basket in baskets.values():
+        for a, b in itertools.combinations(sorted(basket), 2):
+            scores[a, b] += basket[a] * basket[b]
+    best = sorted((-score, *pair) for pair, score in scores.items())[:5]
+    found = [(-r.score, r.item_1, r.item_2) for r in graph_ops.top_cooccurring_pairs(weights, 5).collect()]
+    assert found == best
+
+
+def test_pairs_with_a_product_everybody_buys_and_a_customer_who_buys_everything(spark):
+    import mercato.operators.graph as graph_ops
+    # Made-up baskets: all 60 customers buy p00, the first one buys all 80 products.
+    baskets = {f"c{i:02}": {"p00", f"p{1 + i % 7:02}", f"p{1 + i % 5:02}"} for i in range(60)}
+    baskets["c00"] = {f"p{i:02}" for i in range(80)}
+    rows = [(c, p) for c, basket in baskets.items() for p in sorted(basket)]
+    common = collections.Counter(pair for basket in baskets.values() for pair in itertools.combinations(sorted(basket), 2))
+    members = spark.createDataFrame(rows, "customer_id string, product_id string")
+    found = (graph_ops.top_overlap_pairs(members, "product_id", "customer_id", 8, floor=5)
+             .orderBy(F.desc("common"), "set_1", "set_2").limit(8).collect())
+    assert [(-r.common, r.set_1, r.set_2) for r in found] == sorted((-n, *pair) for pair, n in common.items())[:8]
 
 
 def test_similar_customers_with_a_product_everyone_buys(spark):
@@ -194,14 +228,6 @@ def test_similar_customers_with_a_product_everyone_buys(spark):
             lines.append((f"o{i}-{k}", p))
     pairs = sorted(((len(baskets[a] & baskets[b]), a, b) for a in baskets for b in baskets if a != b),
                    key=lambda t: (-t[0], t[1], t[2]))[:10]
-    import mercato.operators.graph as graph_ops
-    budget = graph_ops.PAIR_ROW_BUDGET
-    try:
-        for forced in (budget, 0):
-            graph_ops.PAIR_ROW_BUDGET = forced
-            got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
-                                    spark.createDataFrame(lines, "order_id string, product_id string"),
-                                    10).collect()
-            assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
-    finally:
-        graph_ops.PAIR_ROW_BUDGET = budget
+    got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
+                            spark.createDataFrame(lines, "order_id string, product_id string"), 10).collect()
+    assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
