@@ -60,6 +60,15 @@ def loyalty_segment(recency: Column, orders: Column) -> Column:
             .when((recency <= 180) & (orders >= 3), "Loyal").otherwise("At Risk"))
 
 
+def purchase_profile(orders: Column, value: Column, last: Column, signup: Column, as_of: date) -> Column:
+    """Profile of a customer with that many ``orders`` worth ``value``, the ``last`` of them on that date."""
+    return F.struct(
+        loyalty_segment(F.datediff(F.lit(as_of), last), orders).alias("segment"),
+        value.alias("lifetime_value"), orders.alias("total_orders"),
+        F.when(orders > 0, round_money(exact_mean(value, orders))).alias("avg_order_value"),
+        last.alias("last_purchase_date"), signup.alias("signup_date"))
+
+
 def customer_documents(customers: DataFrame, orders: DataFrame, items: DataFrame,
                        locations: DataFrame, as_of: date) -> DataFrame:
     """One nested document per customer: location, profile with segment, order history."""
@@ -77,11 +86,7 @@ def customer_documents(customers: DataFrame, orders: DataFrame, items: DataFrame
         x["total_amount"].alias("total_amount"), x["status"].alias("status")))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast(T.IntegerType())
     ltv = F.coalesce(money("_ltv"), F.lit(0).cast(MONEY))
-    recency = F.datediff(F.lit(as_of), F.col("_last"))
-    profile = F.struct(
-        loyalty_segment(recency, n).alias("segment"), ltv.alias("lifetime_value"), n.alias("total_orders"),
-        F.when(n > 0, round_money(exact_mean(ltv, n))).alias("avg_order_value"),
-        F.col("_last").alias("last_purchase_date"), F.col("signup_date").alias("signup_date"))
+    profile = purchase_profile(n, ltv, F.col("_last"), F.col("signup_date"), as_of)
     location = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.struct(
         F.lit("Point").alias("type"), F.array(F.col("lon"), F.col("lat")).alias("coordinates")))
     return (customers.join(locations.select("customer_id", "lon", "lat"), "customer_id", "left")
@@ -92,6 +97,32 @@ def customer_documents(customers: DataFrame, orders: DataFrame, items: DataFrame
                     history.alias("order_history")))
 
 
+def person_documents(accounts: DataFrame, as_of: date) -> DataFrame:
+    """One document per person from the customer documents of all accounts that share a ``customer_unique_id``.
+
+    Address and location are those of the account that bought last.  Profile and history cover all accounts.
+    """
+    by_date = F.transform("order_history", lambda x: F.struct(
+        x["purchase_date"].alias("purchase_date"), x["order_id"].alias("order_id"), x["total_amount"].alias("total_amount"),
+        x["status"].alias("status")))
+    people = accounts.groupBy(F.col("customer_unique_id").alias("_id")).agg(
+        F.sort_array(F.collect_list("_id")).alias("account_ids"),
+        # Null dates come last among the greatest, so accounts without orders give way.
+        F.max(F.struct("profile.last_purchase_date", F.col("_id").alias("account"), "customer_zip_code_prefix",
+                       "customer_city", "customer_state", "location")).alias("_latest"),
+        F.sum("profile.total_orders").cast(T.IntegerType()).alias("_orders"),
+        money(F.sum("profile.lifetime_value")).alias("_value"), F.min("profile.signup_date").alias("_signup"),
+        F.sort_array(F.flatten(F.collect_list(by_date))).alias("_history"))
+    return people.select(
+        "_id", "account_ids", "_latest.customer_zip_code_prefix", "_latest.customer_city", "_latest.customer_state",
+        "_latest.location",
+        purchase_profile(F.col("_orders"), F.col("_value"), F.col("_latest.last_purchase_date"), F.col("_signup"), as_of)
+        .alias("profile"),
+        F.transform("_history", lambda x: F.struct(
+            x["order_id"].alias("order_id"), x["purchase_date"].alias("purchase_date"),
+            x["total_amount"].alias("total_amount"), x["status"].alias("status"))).alias("order_history"))
+
+
 def collection_stats(collections: dict[str, DataFrame]) -> DataFrame:
     """Document count, smallest ``_id`` and that document as JSON, per collection."""
     parts = []

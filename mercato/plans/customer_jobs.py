@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import customers as cu
-from mercato.operators import model
+from mercato.operators import model, shipping
 from mercato.plans.inputs import Tables
 from mercato.plans.model_jobs import CUSTOMER_LOCATIONS_SQL
 from mercato.plans.sales_jobs import AS_OF
@@ -130,3 +130,26 @@ REFERRAL_COUNT_SQL = with_blocks("clean_customers") + """
 SELECT count(*) AS total_referrals FROM (SELECT DISTINCT referrer_id, referred_id FROM referrals)
 WHERE referrer_id IN (SELECT customer_id FROM clean_customers)
   AND referred_id IN (SELECT customer_id FROM clean_customers)"""
+
+
+def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shipping is far, dear or slow."""
+    t = Tables(spark, data_dir)
+    return shipping.shipping_lanes(t.items, t.orders, t.customers, t.sellers, model.zip_points(t.raw("zip_geo")))
+
+
+SHIPPING_LANES_SQL = CUSTOMER_LOCATIONS_SQL.partition("SELECT c.customer_id, c.customer_zip")[0].replace(
+    "WITH ", with_blocks("clean_orders", "clean_order_items", "clean_sellers").rstrip() + ",\n", 1) + """,
+placed AS (SELECT s.seller_state, c.customer_state, i.freight_value, o.order_delivered_customer_date AS d,
+                  o.order_purchase_timestamp AS t, o.order_estimated_delivery_date AS e,
+                  CASE WHEN a.lat IS NOT NULL AND b.lat IS NOT NULL THEN 2 * 6378100.0 * asin(least(1.0, sqrt(
+                    pow(sin(radians(b.lat - a.lat) / 2), 2) +
+                    cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) END AS m
+           FROM clean_order_items i JOIN clean_orders o USING (order_id) JOIN clean_customers c USING (customer_id)
+           JOIN clean_sellers s ON s.seller_id = i.seller_id
+           LEFT JOIN points a ON a.zip = s.seller_zip_code_prefix LEFT JOIN points b ON b.zip = c.customer_zip_code_prefix)
+SELECT seller_state, customer_state, count(*) AS lines, avg(m) AS avg_distance_m,
+       CAST(sum(freight_value) AS DOUBLE) / count(*) AS avg_freight,
+       avg(date_diff('day', CAST(t AS DATE), CAST(d AS DATE))) AS avg_delivery_days,
+       100.0 * count(*) FILTER (WHERE d <= e) / nullif(count(d), 0) AS on_time_rate
+FROM placed GROUP BY 1, 2"""

@@ -176,3 +176,11 @@ docs AS (SELECT c.customer_id, c.customer_city AS city, c.customer_state AS stat
 SELECT *, CASE WHEN recency <= 90 AND frequency >= 5 THEN 'Champions'
                WHEN recency <= 180 AND frequency >= 3 THEN 'Loyal' ELSE 'At Risk' END AS rfm_segment
 FROM docs ORDER BY monetary DESC, customer_id LIMIT 100"""
+
+
+def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one document per person, all of their accounts merged, replacing the old collection."""
+    people = doc.person_documents(build_collections(Tables(spark, data_dir))["customers"], AS_OF)
+    path = job_dir(spark, data_dir, "persons")
+    write_documents(people, path)
+    return read_documents(spark, path, people.schema)

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_over
 from mercato.plans import (
-    cleaning_jobs, customer_jobs, document_jobs, graph_jobs, model_jobs, quality_jobs,
+    cleaning_jobs, customer_jobs, document_jobs, graph_jobs, model_jobs, pipeline_jobs, quality_jobs,
     recommender_jobs, sales_jobs, stream_jobs,
 )
 
@@ -36,12 +36,36 @@ CASES = [
     (recommender_jobs, "id_indexing"), (recommender_jobs, "interaction_ratings"),
     (stream_jobs, "latest_events_per_customer"), (stream_jobs, "activity_minute_buckets"),
     (sales_jobs, "seller_performance"), (sales_jobs, "payment_mix"),
+    (customer_jobs, "activation_stats"), (customer_jobs, "monthly_acquisition"),
+    (customer_jobs, "segment_distribution"), (customer_jobs, "shipping_lanes"),
+    (graph_jobs, "basket_pairs_by_order"), (graph_jobs, "customer_purchase_status"),
+    (graph_jobs, "graph_projection"), (graph_jobs, "purchase_triplets"), (graph_jobs, "top_buyers"),
+    (cleaning_jobs, "daily_cleaning"), (quality_jobs, "distinct_counts"),
+    (quality_jobs, "order_status_counts"), (quality_jobs, "row_quarantine"),
+    (document_jobs, "document_load"), (document_jobs, "negative_reviews"),
+    (document_jobs, "review_documents"), (document_jobs, "review_score_distribution"),
+    (document_jobs, "review_summary"), (document_jobs, "top_categories_by_count"),
+    (model_jobs, "customer_lifecycle"), (model_jobs, "orders_by_customer"),
+    (model_jobs, "orders_by_date"), (model_jobs, "product_sales_table"),
+    (pipeline_jobs, "batch_marts"), (pipeline_jobs, "commerce_graph_vertices"),
+    (pipeline_jobs, "commerce_graph_edges"), (pipeline_jobs, "store_reconciliation"),
+    (sales_jobs, "monthly_arpu"), (sales_jobs, "monthly_item_revenue"),
+    (sales_jobs, "monthly_purchase_summary"), (sales_jobs, "orders_by_status"),
+    (sales_jobs, "recent_daily_sales"), (sales_jobs, "revenue_by_date_range"),
+    (sales_jobs, "sales_by_month"), (sales_jobs, "sales_summary"),
+    (sales_jobs, "state_delivery_stats"), (sales_jobs, "top_customers_by_orders"),
+    (sales_jobs, "top_products"), (sales_jobs, "top_products_in_month"),
+    (sales_jobs, "payment_reconciliation"), (sales_jobs, "category_monthly_trend"),
+    (stream_jobs, "session_funnel"),
 ]
 
 ODD_CASES = [
     (cleaning_jobs, "clean_customers"), (cleaning_jobs, "clean_reviews"),
     (cleaning_jobs, "clean_payments"), (sales_jobs, "sales_by_state"),
     (model_jobs, "sales_fact_load"), (graph_jobs, "copurchase_recommendations"),
+    (quality_jobs, "row_quarantine"), (pipeline_jobs, "commerce_graph_vertices"),
+    (pipeline_jobs, "commerce_graph_edges"), (pipeline_jobs, "store_reconciliation"),
+    (stream_jobs, "session_funnel"), (customer_jobs, "shipping_lanes"),
 ]
 
 

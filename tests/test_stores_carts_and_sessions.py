@@ -10,8 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators import quarantine, sales, sessions
-from mercato.plans import pipeline_jobs, quality_jobs, stream_jobs
+from mercato.operators import documents, quarantine, sales, sessions, shipping
+from mercato.plans import document_jobs, pipeline_jobs, quality_jobs, stream_jobs
 from mercato.session import job_dir
 from mercato.sources.schemas import ORDER_SYSTEM_TABLES, RAW_SCHEMAS
 
@@ -165,6 +165,38 @@ def test_commerce_graph_fills_declared_properties(spark, shop_dir):
     assert not [key for key in edges if "lost" in key or "o9" in key]
 
 
+def test_accounts_of_a_person_become_one_document(spark, shop_dir):
+    accounts = document_jobs.customer_documents(spark, shop_dir)
+    # c0 never ordered; c1 and c2 bought on the same day.
+    merged = accounts.withColumn("customer_unique_id", F.when(F.col("_id") != "c3", "u").otherwise("v"))
+    people = {row._id: row for row in documents.person_documents(merged, dt.date(2024, 1, 1)).collect()}
+    person = people["u"]
+    assert person.account_ids == ["c0", "c1", "c2"]
+    assert (person.customer_city, person.location) == ("santos", None)
+    assert [entry.order_id for entry in person.order_history] == ["o0", "o1", "o2", "o4"]
+    assert person.profile.asDict() == dict(
+        segment="Loyal", lifetime_value=Decimal(30), total_orders=4, avg_order_value=Decimal("7.5"),
+        last_purchase_date=NOON.date(), signup_date=None)
+    assert people["v"].order_history == [] and people["v"].profile.avg_order_value is None
+    written = {row._id: row for row in document_jobs.person_documents(spark, shop_dir).collect()}
+    assert sorted(written) == ["u0", "u1", "u2", "u3"] and written["u1"].profile.total_orders == 3
+
+
+def test_lanes_cover_all_lines_and_measure_what_is_known(spark):
+    points = spark.createDataFrame([("00001", 0.0, 0.0), ("00002", 0.0, 1.0)], "zip string, lon double, lat double")
+    orders = table(spark, "shop_orders", [dict(
+        order_id=str(i), customer_id="c", order_purchase_timestamp=at(0), order_delivered_customer_date=done and at(done),
+        order_estimated_delivery_date=due and at(due)) for i, (done, due) in enumerate([(None, 9), (800, 800), (900, None), (5000, 9)])])
+    items = table(spark, "order_lines", [dict(order_id=str(i), seller_id=s, freight_value=Decimal(i)) for i in range(4) for s in "ab"])
+    customers = table(spark, "shop_customers", [dict(customer_id="c", customer_state="SP", customer_zip_code_prefix="00001")])
+    sellers = table(spark, "shop_sellers", [dict(seller_id="a", seller_state="RJ", seller_zip_code_prefix="00002"),
+                                            dict(seller_id="b", seller_state="AM")])
+    lanes = {row.seller_state: tuple(row)[2:] for row in shipping.shipping_lanes(items, orders, customers, sellers, points).collect()}
+    degree = 6_378_100 * 3.141592653589793 / 180
+    assert lanes == {"RJ": (4, pytest.approx(degree), 1.5, pytest.approx(5 / 3), pytest.approx(100 / 3)),
+                     "AM": (4, None, 1.5, pytest.approx(5 / 3), pytest.approx(100 / 3))}
+
+
 def test_stores_agree_with_counted_keys(spark, shop_dir):
     for _ in range(2):
         found = sorted(tuple(row) for row in pipeline_jobs.store_reconciliation(spark, shop_dir).collect())
