@@ -3,11 +3,15 @@
 ``Tables(spark, data_dir)`` reads raw tables from ``data_dir`` and cleans them
 on the fly with the rules of :mod:`mercato.operators.cleaning`.  Given
 ``cleaned_dir``, cleaned tables are read from what the daily cleaning job
-wrote there instead, which is how the nightly run chains its stages.
+wrote there instead, which is how the nightly run chains its stages.  A job that
+needs some purchase dates only passes ``pick_orders``, which sees the orders before
+repeated rows are removed: copies agree in all columns, and the filter reaches the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +21,19 @@ from mercato.operators import cleaning, model
 from mercato.sources.tables import read_table
 
 
+def purchased_between(start: date, end: date) -> Callable[[DataFrame], DataFrame]:
+    """Orders bought from ``start`` to ``end``, both included."""
+    return lambda orders: orders.where(f"order_purchase_timestamp >= timestamp_ntz'{start}' "
+                                       f"and order_purchase_timestamp < timestamp_ntz'{end + timedelta(days=1)}'")
+
+
 class Tables:
-    def __init__(self, spark: SparkSession, data_dir: str, cleaned_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cleaned_dir: str | None = None,
+                 pick_orders: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cleaned_dir = cleaned_dir
+        self.pick_orders = pick_orders
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
@@ -32,10 +44,11 @@ class Tables:
 
     def clean(self, name: str) -> DataFrame:
         if name not in self._clean:
+            pick = self.pick_orders if name == "shop_orders" and self.pick_orders else lambda rows: rows
             if self.cleaned_dir:
-                self._clean[name] = self.spark.read.parquet(f"{self.cleaned_dir}/{name}")
+                self._clean[name] = pick(self.spark.read.parquet(f"{self.cleaned_dir}/{name}"))
             else:
-                self._clean[name] = cleaning.CLEANERS[name](self.raw(name))
+                self._clean[name] = cleaning.CLEANERS[name](pick(self.raw(name)))
         return self._clean[name]
 
     @property

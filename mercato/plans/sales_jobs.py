@@ -7,13 +7,13 @@ the tests compare the two.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import model, sales
 from mercato.operators.cleaning import dedup_products
-from mercato.plans.inputs import Tables
+from mercato.plans.inputs import Tables, purchased_between
 from mercato.plans.sql_common import with_blocks
 
 # Reference date for recency figures and the report windows built on it.
@@ -84,7 +84,8 @@ FROM sales_fact GROUP BY 1 ORDER BY 1 DESC"""
 
 
 def recent_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.recent_daily_sales(Tables(spark, data_dir).sales_fact, AS_OF, 30)
+    recent = purchased_between(AS_OF - timedelta(days=30), date.max - timedelta(days=1))
+    return sales.recent_daily_sales(Tables(spark, data_dir, pick_orders=recent).sales_fact, AS_OF, 30)
 
 
 RECENT_DAILY_SALES_SQL = with_blocks("sales_fact") + """
@@ -196,7 +197,8 @@ FROM sales_fact GROUP BY 1 ORDER BY 1"""
 
 
 def revenue_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.revenue_by_date(Tables(spark, data_dir).orders_by_date, RANGE_START, RANGE_END)
+    t = Tables(spark, data_dir, pick_orders=purchased_between(RANGE_START, RANGE_END))
+    return sales.revenue_by_date(t.orders_by_date, RANGE_START, RANGE_END)
 
 
 REVENUE_BY_DATE_RANGE_SQL = with_blocks("orders_by_date") + """
@@ -224,7 +226,9 @@ SELECT order_status, count(*) AS count FROM orders_by_date GROUP BY 1"""
 
 
 def top_products_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+    first = date.fromisoformat(f"{REPORT_MONTH}-01")
+    last = (first + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+    t = Tables(spark, data_dir, pick_orders=purchased_between(first, last))
     return sales.top_products_in_month(model.product_sales(t.orders, t.items), REPORT_MONTH, 20)
 
 

@@ -61,7 +61,7 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, data_dir, "daily_sales_refresh")
     query = start_daily_sales_refresh(
         spark, data_dir,
-        build_fact=lambda: Tables(spark, data_dir).sales_fact,
+        build_fact=lambda pick: Tables(spark, data_dir, pick_orders=pick).sales_fact,
         clean_orders=lambda: Tables(spark, data_dir).orders,
         table_dir=f"{base}/daily_sales", checkpoint_dir=f"{base}/checkpoint")
     query.awaitTermination()

@@ -33,11 +33,15 @@ def touched_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_daily_sales_refresh(spark: SparkSession, data_dir: str,
-                              build_fact: Callable[[], DataFrame],
+                              build_fact: Callable[[Callable[[DataFrame], DataFrame]], DataFrame],
                               clean_orders: Callable[[], DataFrame],
                               table_dir: str, checkpoint_dir: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Start the refresh; ``build_fact`` and ``clean_orders`` read the current input."""
+    """Start the refresh; ``build_fact`` and ``clean_orders`` read the current input.
+
+    ``build_fact`` is given a function that picks the orders of the touched dates, so that only these
+    are joined with their lines, reviews and payments.
+    """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("order_id").distinct()
@@ -47,7 +51,8 @@ def start_daily_sales_refresh(spark: SparkSession, data_dir: str,
         ids = ids.union(reviews.join(moved, "review_id", "left_semi").select("order_id")).distinct()
         dates = (clean_orders().join(ids, "order_id", "left_semi")
                  .select(F.to_date("order_purchase_timestamp").alias("order_date")).distinct())
-        fact = build_fact().join(dates, "order_date", "left_semi")
+        bought = F.to_date("order_purchase_timestamp")
+        fact = build_fact(lambda orders: orders.join(dates, bought == F.col("order_date"), "left_semi"))
         (sales.daily_sales(fact)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_date").parquet(table_dir))

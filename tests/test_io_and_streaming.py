@@ -99,7 +99,7 @@ def test_daily_sales_refresh_equals_batch_after_late_rows(spark):
 
     def run():
         q = start_daily_sales_refresh(
-            spark, folder, build_fact=lambda: Tables(spark, folder).sales_fact,
+            spark, folder, build_fact=lambda pick: Tables(spark, folder, pick_orders=pick).sales_fact,
             clean_orders=lambda: Tables(spark, folder).orders,
             table_dir=f"{base}/daily", checkpoint_dir=f"{base}/ck")
         q.awaitTermination()

@@ -20,6 +20,12 @@ def test_scan_reads_only_needed_columns(spark):
         assert names <= {"order_id", "customer_id"}, names
 
 
+def test_date_range_reaches_the_scan_of_orders(spark, sf0001):
+    from mercato.plans.sales_jobs import revenue_by_date_range
+    plan = revenue_by_date_range(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_purchase_timestamp" in plan
+
+
 def test_per_customer_top_k_limits_before_shuffle(spark):
     plan = _plan(stream_jobs.latest_events_per_customer(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
