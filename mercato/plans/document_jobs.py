@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import documents as doc
-from mercato.operators import model
+from mercato.operators import model, sentiment
 from mercato.operators.cleaning import dedup_products
 from mercato.plans.inputs import Tables
 from mercato.plans.sales_jobs import AS_OF
 from mercato.plans.sql_common import with_blocks
 from mercato.session import job_dir
-from mercato.sources.tables import read_documents, write_documents
+from mercato.sources.tables import read_documents, write_documents, write_parquet
 
 COLLECTIONS = ("products", "reviews", "customers")
 
@@ -184,3 +184,10 @@ def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, data_dir, "persons")
     write_documents(people, path)
     return read_documents(spark, path, people.schema)
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sentiment of every review, replacing earlier ones."""
+    path = job_dir(spark, data_dir, "review_sentiment")
+    write_parquet(sentiment.review_sentiment(doc.review_documents(Tables(spark, data_dir).reviews)), path)
+    return spark.read.parquet(path)
