@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import WHITESPACE_CLASS, strip_ws
 
 CLASSES = ("negative", "neutral", "positive")
-#: Hash values for words; words that share one share their weight.
-WORDS = 1 << 18
+#: The model weighs this many words, the most frequent ones; others tell it nothing.
+WORDS = 1 << 15
 REGULARISATION = 1e-4
 
 
@@ -30,7 +30,8 @@ def review_sentiment(reviews: DataFrame) -> DataFrame:
     if written.isEmpty():
         return reviews.select("_id", F.lit(None).cast("double").alias("polarity"),
                               F.lit(None).cast("string").alias("classification"))
-    featured = HashingTF(numFeatures=WORDS, binary=True, inputCol="words", outputCol="features").transform(written)
+    words = CountVectorizer(vocabSize=WORDS, binary=True, inputCol="words", outputCol="features").fit(written)
+    featured = words.transform(written)
     model = LogisticRegression(family="multinomial", regParam=REGULARISATION).fit(featured.select("features", "label"))
     chance = vector_to_array("probability")
     # Classes that no message has, from the last one on, are unknown to the model.
