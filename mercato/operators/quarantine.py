@@ -58,6 +58,7 @@ def judge_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
 
 def rejection_list(judged: dict[str, DataFrame]) -> DataFrame:
     """One row per rejected row and reason, over all tables."""
-    parts = [rows.where("outcome = 'rejected'").select(F.lit(name).alias("table_name"), F.concat_ws("|", *ROW_KEYS[name]).alias("row_key"),
-                         F.explode("reasons").alias("reason")) for name, rows in judged.items()]
+    parts = [rows.where("outcome = 'rejected'").select(
+        F.lit(name).alias("table_name"), F.concat_ws("|", *ROW_KEYS[name]).alias("row_key"),
+        F.explode("reasons").alias("reason")) for name, rows in judged.items()]
     return reduce(DataFrame.unionByName, parts)

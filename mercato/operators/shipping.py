@@ -27,8 +27,8 @@ def shipping_lanes(items: DataFrame, orders: DataFrame, customers: DataFrame, se
     shipped = (orders.join(placed(customers, "customer"), "customer_id")
                .select("order_id", "customer_state", "customer_lon", "customer_lat",
                        F.datediff(F.to_date(delivered), F.to_date("order_purchase_timestamp")).alias("days"),
-                       F.when(delivered.isNotNull(), F.coalesce(delivered <= F.col("order_estimated_delivery_date"), F.lit(False)))
-                       .alias("on_time")))
+                       F.when(delivered.isNotNull(), F.coalesce(
+                           delivered <= F.col("order_estimated_delivery_date"), F.lit(False))).alias("on_time")))
     lines = (items.select("order_id", "seller_id", "freight_value").join(shipped, "order_id")
              .join(placed(sellers, "seller"), "seller_id"))
     ends = [F.col(c) for c in ("seller_lon", "seller_lat", "customer_lon", "customer_lat")]

@@ -17,7 +17,8 @@ from mercato.sources.versions import read_current, write_version
 CART_EVENTS = ("add_to_cart", "remove_from_cart", "purchase")
 #: The table's partitions: carts whose last event added the product, and all others.
 LEFT, SETTLED = "left_behind", "settled"
-COLUMNS = "session_id string, product_id string, event_time timestamp_ntz, event_id long, event_type string, customer_id string"
+COLUMNS = ("session_id string, product_id string, event_time timestamp_ntz, event_id long, event_type string, "
+           "customer_id string")
 TABLE = f"{COLUMNS}, through_batch long, state string"
 
 
