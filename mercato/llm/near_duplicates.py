@@ -263,9 +263,12 @@ def _far_links(compared: DataFrame, percent: int) -> DataFrame:
     first = (own.where(F.col("_far") > F.col("far").cast("long"))
              .withColumn("_held", F.count("*").over(node)).where("_held >= need")
              .withColumn("_place", F.row_number().over(node.orderBy(F.desc("_far"), "shingle")))
-             .where("_place >= need").select("family", "shingle", F.col("node").alias("other")))
-    pairs = (own.where("far").select("family", "shingle", "node").join(first, ["family", "shingle"])
-             .where("node <> other").select("node", "other").distinct())
+             .where("_place >= need").select("family", "shingle", F.col("node").alias("other"), "far").checkpoint())
+    # Two far sets both know how much they must share, so both leave their most frequent shingles.
+    near, both = first.where("not far").drop("far"), first.where("far").drop("far")
+    pairs = (own.where("far").select("family", "shingle", "node").join(near, ["family", "shingle"])
+             .union(both.withColumnRenamed("other", "node").join(both, ["family", "shingle"]).where("node < other"))
+             .select("node", "other").distinct())
     sets = members.select("node", "size", "only")
     others = members.select(F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("only").alias("other_only"))
     apart = F.size("only") + F.size("other_only") - 2 * F.size(F.array_intersect("only", "other_only"))
