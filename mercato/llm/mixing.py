@@ -109,9 +109,12 @@ def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` in mixed order, with their ``position`` in it: unique and rising, with gaps."""
+    """``docs`` in mixed order, with their ``position`` in it: unique and rising, with gaps.
+
+    A column of that name in ``docs`` is replaced.
+    """
     position = (F.col("slot") * BLOCK_ROWS + F.col("place")).alias("position")
-    return place(docs, _order()).select("row.*", position).orderBy("position")
+    return place(docs.drop("position"), _order()).select("row.*", position).orderBy("position")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ def deal_documents(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> D
     """``docs`` with ``shard`` and ``slot`` in place of their ``position``, sorted by both.
 
     ``position`` is a unique whole number from 0; the slots of each shard follow it.  ``links``
-    holds the ``position`` of documents and a ``link`` that linked ones share.
+    holds the ``position`` of documents and a ``link`` that linked ones share.  Columns named
+    ``shard`` or ``slot`` in ``docs`` are replaced.
     """
     rows = (docs.select("position").join(linked_groups(links, "position"), "position", "left")
             .select("position", F.coalesce("group", "position").alias("link")).checkpoint())
@@ -165,7 +166,7 @@ def deal_documents(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> D
     last = rows.agg(F.max("position")).first()[0] or 0
     slots = number_rows(dealt, "shard", [F.col("position")], "slot",
                         F.floor(F.col("position") / (last // BUCKETS + 1))).checkpoint()
-    return docs.join(_small(slots), "position").drop("position").orderBy("shard", "slot")
+    return docs.drop("shard", "slot").join(_small(slots), "position").drop("position").orderBy("shard", "slot")
 
 
 def shard_positioned_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

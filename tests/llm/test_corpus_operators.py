@@ -206,7 +206,7 @@ def test_shards_hold_texts_in_mixed_order_and_keep_shared_passages_together(spar
     words = lambda name, n: " ".join(f"{name}.{i}" for i in range(n))
     made = [(i, f"s{i % 3}", " ".join([words(f"own{i}", 30), words(f"group{i % 400}", 45), words("all", 40)])) for i in range(1600)]
     table = spark.createDataFrame(made, "doc_id long, source string, text string")
-    mixed = mixing.position_documents(spark, table, "").localCheckpoint()
+    mixed = mixing.position_documents(spark, table, "").checkpoint()
     found = sharding.shard_positioned_documents(spark, mixed, "")
     assert found.columns == ["doc_id", "source", "text", "shard", "slot"]
     rows, position = found.collect(), {r.doc_id: r.position for r in mixed.collect()}
@@ -221,6 +221,15 @@ def test_shards_hold_texts_in_mixed_order_and_keep_shared_passages_together(spar
     assert sharding.shard_positioned_documents(spark, mixed.limit(0), "").isEmpty()
 
 
+def test_earlier_positions_and_shards_are_replaced(spark):
+    made = [(i, "s", f"text {i}", -1, "old", -1) for i in range(40)]
+    table = spark.createDataFrame(made, "doc_id long, source string, text string, position long, shard string, slot long")
+    mixed = mixing.position_documents(spark, table, "").checkpoint()
+    found = sharding.shard_positioned_documents(spark, mixed, "")
+    assert found.columns == ["doc_id", "source", "text", "shard", "slot"]
+    same(found.select("shard", "slot").collect(), [(shard, slot) for shard in range(8) for slot in range(5)])
+
+
 def test_secrets_have_their_positions(spark):
     # All credentials here are made up for the test.
     rng = random.Random(1)
