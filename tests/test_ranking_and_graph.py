@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from mercato.functions.ranking import dense_index, running_total_desc
+from mercato.operators import graph
 from mercato.operators.graph_algorithms import connected_labels, louvain, pagerank, shortest_paths
 
 
@@ -231,3 +232,16 @@ def test_similar_customers_with_a_product_everyone_buys(spark):
     got = similar_customers(spark.createDataFrame(orders, "order_id string, customer_id string"),
                             spark.createDataFrame(lines, "order_id string, product_id string"), 10).collect()
     assert [(r.common_products, r.customer_1, r.customer_2) for r in got] == pairs
+
+
+def test_list_search_settles_ties_without_reading_on(spark, monkeypatch):
+    rounds = []
+    keep = graph._checkpointed
+    monkeypatch.setattr(graph, "_checkpointed", lambda rows: rounds.append(1) or keep(rows))
+    members = spark.createDataFrame([("c", "p:a", 1)], "customer_id string, list_id string, w long")
+    ranked = spark.createDataFrame([("p:a", f"r{i:03}", 1, i + 1) for i in range(200)],
+                                   "list_id string, rec string, m long, _rk int")
+    bought = spark.createDataFrame([("c", "a")], "customer_id string, rec string")
+    found = graph._threshold_top_n(members, ranked, bought, 2, 4).collect()
+    assert sorted(tuple(row) for row in found) == [("c", "r000", 1), ("c", "r001", 1)]
+    assert len(rounds) == 3  # one round keeps three tables
