@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mercato.functions.ranking import dense_index, running_total_desc
 from mercato.operators import graph
 from mercato.operators.graph_algorithms import connected_labels, louvain, pagerank, shortest_paths
+from mercato.session import stored
 
 
 def test_running_total_keeps_ties_together(spark):
@@ -110,6 +111,14 @@ def test_connected_labels(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d", "g": "g"}
 
 
+def test_size_estimates_do_not_grow_in_loops(spark):
+    state = spark.range(10)
+    for _ in range(4):
+        state = stored(state.join(state.select("id"), "id").join(state.select("id"), "id"))
+    size = state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert state.count() == 10 and int(str(size)) < 1_000_000
+
+
 def test_louvain_splits_two_bipartite_blocks(spark):
     left = [f"A{i}" for i in range(3)], [f"a{i}" for i in range(3)]
     right = [f"B{i}" for i in range(3)], [f"b{i}" for i in range(3)]
