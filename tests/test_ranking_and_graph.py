@@ -119,6 +119,16 @@ def test_size_estimates_do_not_grow_in_loops(spark):
     assert state.count() == 10 and int(str(size)) < 1_000_000
 
 
+def test_connected_labels_of_long_chains_in_order(spark):
+    # Made-up chains whose ids rise along the way, and a vertex that only has an edge to itself.
+    chains = [[f"{c}{i:03}" for i in range(60)] for c in "ab"]
+    e = [x for chain in chains for x in zip(chain, chain[1:])] + [("z", "z")]
+    v = [(x,) for x in (*chains[0], *chains[1], "z")]
+    got = {r.id: r.label for r in connected_labels(
+        spark.createDataFrame(v, "id string"), spark.createDataFrame(e, "src string, dst string")).collect()}
+    assert got == {x: chain[0] for chain in (*chains, ["z"]) for x in chain}
+
+
 def test_louvain_splits_two_bipartite_blocks(spark):
     left = [f"A{i}" for i in range(3)], [f"a{i}" for i in range(3)]
     right = [f"B{i}" for i in range(3)], [f"b{i}" for i in range(3)]
