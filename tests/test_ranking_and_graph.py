@@ -51,6 +51,20 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(got["e"] - 0.15) < 1e-12
 
 
+def test_pagerank_reads_its_vertices_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    v = spark.createDataFrame([("a",), ("b",)], "id string").mapInPandas(counted, "id string")
+    e = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    assert {r.id: round(r.rank, 9) for r in pagerank(v, e, iterations=6, checkpoint_every=3).collect()} == {"a": 1, "b": 1}
+    assert read.value == 2
+
+
 def _bfs(adj, a, b):
     dist = {a: 0}
     q = collections.deque([a])
