@@ -21,7 +21,8 @@ Texts with equal sets are one node throughout.  Lists are not expanded into all
    one member, the family's pivot, and keeps its difference from the pivot's set.
 3. Two sets of which at most one is linked to the pivot can only be linked if their differences
    overlap by about half.  Inverted lists of the differences, rarest shingles first, find these
-   pairs.  Edits are rarely shared, so copies with separate edits seldom meet.
+   pairs.  Edits are rarely shared, so copies with separate edits seldom meet.  Of those that do,
+   only pairs on enough common lists are compared.
 
 All comparisons are exact.
 
@@ -41,7 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.words import WHITE_SPACE, hash_runs, hash_words, mix, slices, split_words
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import ensure_checkpoint_dir, stored
 
 SHINGLE = 4
 PERCENT = 85
@@ -51,8 +52,9 @@ CORPUS_PERCENT = 80
 #: Large sets are dealt to parts by size class; each class ends at this multiple of the last.
 CLASS_RATIO = 1.5
 #: Parts beyond the differences allowed: this share of them and ``SPARE_PARTS`` more.  Linked sets
-#: agree in more parts than these.
-SPARE_SHARE = 0.1
+#: agree in more parts than these, so each set can leave as many of its longest lists.  The more it can
+#: leave, the longer a passage may be that texts share without being compared.
+SPARE_SHARE = 0.5
 SPARE_PARTS = 4
 #: Up to this many chosen texts are picked from the documents without shuffling all of them.
 BROADCAST_ROWS = 500_000
@@ -218,7 +220,7 @@ def connected(links: DataFrame) -> DataFrame:
         jumps = labels.select(F.col("node").alias("near"), F.col("component").alias("jump"))
         moved = lower.join(jumps, "near", "left").select(
             "node", F.least("near", "jump").alias("component"), (F.least("near", "jump") < F.col("component")).alias("moved"))
-        moved = moved.checkpoint()
+        moved = stored(moved)
         labels = moved.select("node", "component")
         if moved.where("moved").isEmpty():
             return labels
@@ -254,7 +256,7 @@ def _far_links(compared: DataFrame, percent: int) -> DataFrame:
     members = compared.where(F.size("only") > 0).join(some, "family", "left_semi")
     less, more = 100 - percent, 100 + percent
     own = members.select(
-        "family", "node", "far", F.explode("only").alias("shingle"),
+        "family", "node", "far", "size", F.size("only").alias("apart"), F.explode("only").alias("shingle"),
         (F.floor((more * F.size("only") + less * (F.col("pivot_size") - F.col("size"))) / (2 * more)) + 1).alias("need"))
     holders = Window.partitionBy("family", "shingle")
     node = Window.partitionBy("family", "node")
@@ -263,12 +265,20 @@ def _far_links(compared: DataFrame, percent: int) -> DataFrame:
     first = (own.where(F.col("_far") > F.col("far").cast("long"))
              .withColumn("_held", F.count("*").over(node)).where("_held >= need")
              .withColumn("_place", F.row_number().over(node.orderBy(F.desc("_far"), "shingle")))
-             .where("_place >= need").select("family", "shingle", F.col("node").alias("other"), "far").checkpoint())
+             .where("_place >= need").select("family", "shingle", "node", "size", "apart", "need", "far").checkpoint())
     # Two far sets both know how much they must share, so both leave their most frequent shingles.
-    near, both = first.where("not far").drop("far"), first.where("far").drop("far")
-    pairs = (own.where("far").select("family", "shingle", "node").join(near, ["family", "shingle"])
-             .union(both.withColumnRenamed("other", "node").join(both, ["family", "shingle"]).where("node < other"))
-             .select("node", "other").distinct())
+    near, both = (rows.drop("far").withColumnsRenamed({c: f"other_{c}" for c in ("size", "apart", "need")} | {"node": "other"})
+                  for rows in (first.where("not far"), first.where("far")))
+    whole = own.where("far").select("family", "shingle", "node", "size", "apart", F.lit(1).cast("long").alias("need"))
+    met = (whole.join(near, ["family", "shingle"])
+           .unionByName(first.where("far").drop("far").join(both, ["family", "shingle"]).where("node < other")))
+    # Linked sets differ by ``allowed`` at most, and so do their sizes and their distances from the pivot.
+    allowed = F.floor(less * (F.col("size") + F.col("other_size")) / more)
+    unlike = F.greatest(F.abs(F.col("size") - F.col("other_size")), F.abs(F.col("apart") - F.col("other_apart")))
+    # Of the shingles that both differences hold, those left out are fewer than the larger ``need``.
+    common = F.ceil((F.col("apart") + F.col("other_apart") - allowed) / 2) - F.greatest("need", "other_need") + 1
+    pairs = (met.where(unlike <= allowed).groupBy("node", "other", common.alias("common"))
+             .agg(F.count("*").alias("_met")).where("_met >= common").select("node", "other"))
     sets = members.select("node", "size", "only")
     others = members.select(F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("only").alias("other_only"))
     apart = F.size("only") + F.size("other_only") - 2 * F.size(F.array_intersect("only", "other_only"))

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import zlib
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,15 @@ def test_copies_around_the_threshold_match_all_pairs(spark, percent, shingle):
     same(found.collect(), wanted)
 
 
+def test_texts_with_a_long_passage_in_common_are_not_compared(spark):
+    # Made-up words: one passage of 120 words, followed by 180 words of each text's own.
+    passage = [f"w{i}" for i in range(120)]
+    texts = [(" ".join([*passage, *(f"own{t}x{i}" for i in range(180))]),) for t in range(60)]
+    keys = (spark.createDataFrame(texts, "text string")
+            .mapInArrow(partial(near_duplicates._keys, 85, 4), "key long, node long, kind byte, need int"))
+    assert near_duplicates._shared_lists(keys).isEmpty()
+
+
 def test_a_copy_with_a_fifth_appended_goes(spark):
     # Made-up words; the texts share 296 of 356 runs of five words.
     text = " ".join(f"w{i}" for i in range(300))
