@@ -208,8 +208,20 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes: each node and its other centres are linked to its least centre.
+
+    The members of a large group are on many lists, each with a centre of its own, but these centres are few.
+    """
+    least = F.min("centre").over(Window.partitionBy("node"))
+    return (links.select("centre", "node").distinct().withColumn("_least", least)
+            .select(F.col("_least").alias("centre"), F.explode(F.array("node", "centre")).alias("node"))
+            .where("centre <> node").distinct())
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) of every node in ``links`` (``centre``, ``node``)."""
+    links = _thinned(links)
     both = links.union(links.select("node", "centre")).toDF("node", "other").distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
     while True:

@@ -115,6 +115,14 @@ def test_texts_with_a_long_passage_in_common_are_not_compared(spark):
     assert near_duplicates._shared_lists(keys).isEmpty()
 
 
+def test_a_group_with_many_centres_keeps_few_links(spark):
+    # Made-up links: 200 nodes, each linked to the same 20 centres; two nodes apart from them.
+    links = spark.createDataFrame([(c, n) for c in range(20) for n in range(100, 300)] + [(900, 901)], "centre long, node long")
+    assert near_duplicates._thinned(links).count() <= 220
+    found = {r.node: r.component for r in near_duplicates.connected(links).collect()}
+    assert found == {n: 0 for n in [*range(20), *range(100, 300)]} | {900: 900, 901: 900}
+
+
 def test_a_copy_with_a_fifth_appended_goes(spark):
     # Made-up words; the texts share 296 of 356 runs of five words.
     text = " ".join(f"w{i}" for i in range(300))
