@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mercato.operators import recommend as rec
 from mercato.plans.inputs import Tables
 from mercato.plans.sql_common import with_blocks
-from mercato.session import ensure_checkpoint_dir, job_dir
+from mercato.session import ensure_checkpoint_dir, job_dir, stored
 from mercato.sources.tables import write_parquet
 
 SEED = 42
@@ -50,8 +50,11 @@ def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare(t: Tables):
-    """Dense indices and the checkpointed train and test rows (with indices)."""
-    ratings = ratings_with_keys(t)
+    """Dense indices and the checkpointed train and test rows (with indices).
+
+    The ratings are stored first: both indices and the split read them, some more than once.
+    """
+    ratings = stored(ratings_with_keys(t))
     indices = rec.index_ids(ratings)
     split = rec.with_indices(rec.split_ratings(ratings, 0.8, SEED), indices)
     ensure_checkpoint_dir(t.spark)

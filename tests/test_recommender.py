@@ -1,6 +1,8 @@
 import numpy as np
 
 from mercato.operators.recommend import top_products
+from mercato.plans import recommender_jobs
+from mercato.plans.inputs import Tables
 
 
 def _vectors(spark, values):
@@ -26,3 +28,17 @@ def test_top_products_with_fewer_products_than_asked_for(spark):
     found = top_products(_vectors(spark, [[1, 0], [-1, 0]]), _vectors(spark, [[2, 0], [1, 1], [0, 0]]), 5, 2)
     assert sorted((r.user, r.item, r.score) for r in found.collect()) == [
         (0, 0, 2), (0, 1, 1), (0, 2, 0), (1, 0, -2), (1, 1, -1), (1, 2, 0)]
+
+
+def test_ratings_are_computed_once(spark, monkeypatch, sf0001):
+    rows = spark.sparkContext.accumulator(0)
+    ratings = recommender_jobs.ratings_with_keys(Tables(spark, sf0001))
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(recommender_jobs, "ratings_with_keys", lambda t: ratings.mapInArrow(counted, ratings.schema))
+    _, train, test = recommender_jobs.prepare(Tables(spark, sf0001))
+    assert rows.value == train.count() + test.count() > 0
