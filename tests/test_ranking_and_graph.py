@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.ranking import dense_index, running_total_desc
 from mercato.operators import graph
+from mercato.operators import graph_algorithms
 from mercato.operators.graph_algorithms import connected_labels, louvain, pagerank, shortest_paths
 from mercato.session import stored
 
@@ -278,3 +279,16 @@ def test_list_search_settles_ties_without_reading_on(spark, monkeypatch):
     found = graph._threshold_top_n(members, ranked, bought, 2, 4).collect()
     assert sorted(tuple(row) for row in found) == [("c", "r000", 1), ("c", "r001", 1)]
     assert len(rounds) == 3  # one round keeps three tables
+
+
+def test_paths_are_not_searched_through_dead_ends(spark, monkeypatch):
+    # Made-up purchases: 50 customers of one product only, two who are looked for, one who links two products.
+    bought = [(f"c{i}", "p") for i in range(50)] + [("a", "p"), ("x", "p"), ("x", "q"), ("b", "q")]
+    adjacency = spark.createDataFrame(bought + [(v, u) for u, v in bought], "u string, v string")
+    searched, search = [], graph_algorithms._shortest_paths
+    monkeypatch.setattr(graph_algorithms, "_shortest_paths",
+                        lambda edges, pairs: searched.append(edges.count()) or search(edges, pairs))
+    found = shortest_paths(adjacency, spark.createDataFrame([("a", "b"), ("a", "c0")], "source string, target string"))
+    assert {r.target: (r.hops, r.path) for r in found.collect()} == {
+        "b": (4, ["a", "p", "x", "q", "b"]), "c0": (2, ["a", "p", "c0"])}
+    assert searched == [2 * len(bought) - 49]
